@@ -55,12 +55,14 @@ def ingest_directory(spark: SparkSession, source_dir: str, lake: str, run_ts: st
     files = L.list_files(spark, source_dir, r".*\.csv")
     if not files:
         raise FileNotFoundError(f"no CSV file in {source_dir}")
-    counts = {}
+    from lakemart.session import run_concurrently
+
+    tasks = {}
     for path in files:
         name = path.rsplit("/", 1)[-1]
         table = name[: -len(".csv")]
-        counts[table] = land_table(read_csv_text(spark, path), lake, table, run_ts, name)
-    return counts
+        tasks[table] = lambda p=path, n=name, t=table: land_table(read_csv_text(spark, p), lake, t, run_ts, n)
+    return run_concurrently(tasks)
 
 
 def ingest_holidays(spark: SparkSession, url_template: str, years: list[int], lake: str, run_ts: str, timeout: float = 30) -> None:

@@ -29,10 +29,11 @@ OPTIONAL_GOLD_INPUTS = ("category_names",)
 
 def quality_report(spark: SparkSession, lake: str, checks=GATE_CHECKS) -> list[tuple]:
     """Every check's report row, in gate order (exists, min_rows, unique, non_negative)."""
-    rows = []
-    for spec in checks:
-        df = L.read_table(spark, lake, "silver", spec.table, optional=True)
-        rows += table_check_rows(df, spec)
+    from lakemart.session import run_concurrently
+
+    frames = {spec.table: L.read_table(spark, lake, "silver", spec.table, optional=True) for spec in checks}
+    results = run_concurrently({spec.table: (lambda s=spec: table_check_rows(frames[s.table], s)) for spec in checks})
+    rows = [r for spec in checks for r in results[spec.table]]
     return order_report(rows)
 
 
@@ -64,8 +65,11 @@ def build_gold(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
 
 def refresh_gold(spark: SparkSession, lake: str) -> dict[str, int]:
     """Rebuild and overwrite the star schema; all inputs resolve before the first write."""
+    from lakemart.session import run_concurrently
+
     plans = build_gold(spark, lake)
-    return {name: L.write_table(df, lake, "gold", name) for name, df in plans.items()}
+    counts = run_concurrently({name: (lambda n=name: L.write_table(plans[n], lake, "gold", n)) for name in plans})
+    return {name: counts[name] for name in plans}
 
 
 def run_pipeline(

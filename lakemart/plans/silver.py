@@ -103,13 +103,10 @@ def refresh_silver(spark: SparkSession, lake: str, tables: list[str] | None = No
 
     Fails when the raw layer holds no table. Returns rows written per table.
     """
-    from lakemart.plans.bronze import bronze_dir
+    from lakemart.session import run_concurrently
 
     names = tables if tables is not None else L.list_dirs(spark, f"{lake.rstrip('/')}/bronze")
     if not names:
         raise FileNotFoundError(f"raw layer under {lake} is empty")
-    counts = {}
-    for t in names:
-        raw = read_bronze(spark, lake, t)
-        counts[t] = L.write_table(clean_export(t, raw), lake, "silver", t)
-    return counts
+    plans = {t: clean_export(t, read_bronze(spark, lake, t)) for t in names}
+    return run_concurrently({t: (lambda t=t: L.write_table(plans[t], lake, "silver", t)) for t in names})
