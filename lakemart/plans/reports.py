@@ -14,10 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.aggregates import count_true, sorted_distinct_list, sum_or_zero
-from lakemart.functions.numeric import cents_quotient, money_to_double, percent, rounded_quotient, safe_ratio, to_cents
-from lakemart.functions.temporal import day_name, elapsed_hours, elapsed_micros, months_between_calendar, year_month
-from lakemart.functions.text import trim_unicode
-from lakemart.operators.clean import dedup_by_key
+from lakemart.functions.numeric import money_to_double, percent, rounded_quotient, safe_ratio, to_cents
+from lakemart.functions.temporal import day_name, elapsed_micros, months_between_calendar, year_month
 from lakemart.operators.ranking import ntile_by
 from lakemart.plans.inputs import Inputs
 from lakemart.plans.kpis import category_label

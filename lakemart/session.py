@@ -71,7 +71,7 @@ def local_path(path: str) -> str:
     return os.fspath(path)
 
 
-def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
     """Run independent Spark actions from a few driver threads; results by key.
 
     Spark schedules jobs from several threads side by side, so many small
