@@ -15,7 +15,7 @@ from lakemart.functions.aggregates import count_true
 from lakemart.functions.temporal import MICROS_PER_DAY, elapsed_hours, elapsed_micros
 from lakemart.functions.text import trim_unicode
 from lakemart.operators.clean import dedup_by_key
-from lakemart.sources.lake import VersionedTable, is_complete, list_dirs
+from lakemart.sources.lake import KeyedDeltaTable, is_complete, list_dirs
 
 # Steps of an order's life, in order; used to break ties on equal status_ts.
 STATUS_STEPS = ("created", "approved", "invoiced", "shipped", "delivered", "canceled", "unavailable")
@@ -82,17 +82,18 @@ class FeedStore:
     """A persistent current-status table kept up to date by merging feed landings.
 
     Layout under ``root``: ``events/batch=<n>/`` holds the first copy of each
-    new event of landing ``n``; ``state/v=<n>/`` is the current-status table
-    reflecting event batches ``1..n``. A merge writes the new events first
-    and then the state; if it stops in between, the next merge finishes the
-    state before doing anything else. Merging a landing twice finds no new
-    event and changes nothing.
+    new event of landing ``n``; ``state/`` is a keyed delta table whose delta
+    ``n`` holds the recomputed rows of the orders landing ``n`` touched. A
+    merge writes the new events first and then the state delta; if it stops
+    in between, the next merge finishes the state before doing anything else.
+    Merging a landing twice finds no new event and changes nothing. Each merge
+    writes only the touched orders' rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = VersionedTable(spark, f"{self.root}/state")
+        self.state = KeyedDeltaTable(spark, f"{self.root}/state", ["order_id"])
 
     def _batches(self) -> list[int]:
         out = []
@@ -111,7 +112,7 @@ class FeedStore:
         return self.spark.read.parquet(*paths).select(*FEED_COLUMNS)
 
     def _catch_up(self) -> None:
-        done = self.state.current_version() or 0
+        done = self.state.last_seq()
         pending = [n for n in self._batches() if n > done]
         if not pending:
             return
@@ -119,9 +120,7 @@ class FeedStore:
         fresh = self.spark.read.parquet(*[self._batch_path(n) for n in pending])
         touched = fresh.select("order_id").distinct()
         recomputed = current_status(self.events(upto=last).join(touched, "order_id", "left_semi"))
-        old = self.state.read()
-        new = recomputed if old is None else old.join(touched, "order_id", "left_anti").unionByName(recomputed)
-        new.write.mode("overwrite").parquet(self.state.path(last))
+        self.state.write_delta(recomputed, seq=last)
 
     def merge(self, landing: DataFrame) -> int:
         """Merge one landing of feed rows; returns the number of new events."""

@@ -5,8 +5,9 @@ is taken of exactly what the fact depends on: the first header row, and for
 lines, payments and reviews the row count, an order-insensitive sum of row
 hashes and, for lines, the first non-NULL product and seller in file order.
 Orders whose fingerprint differs from the stored one (or that appear or
-vanish) are recomputed from the new load and merged into the stored fact by
-``order_id``. Unchanged orders are never re-aggregated.
+vanish) are recomputed from the new load and appended to the stored fact as
+a keyed delta (vanished orders as deletions), merged by ``order_id`` when
+read. Unchanged orders are never re-aggregated or rewritten.
 
 The fact is written before the fingerprints. If a load stops in between,
 applying it again finds the same orders changed and converges, and applying
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.aggregates import first_non_null
 from lakemart.operators.clean import data_columns
 from lakemart.plans import star
-from lakemart.sources.lake import VersionedTable
+from lakemart.sources.lake import KeyedDeltaTable, VersionedTable
 from lakemart.sources.tables import ROW_ORD
 
 FP_COLUMNS = ("fp_headers", "fp_items", "fp_payments", "fp_reviews")
@@ -59,7 +60,7 @@ class IncrementalFact:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.fact = VersionedTable(spark, f"{root.rstrip('/')}/fact")
+        self.fact = KeyedDeltaTable(spark, f"{root.rstrip('/')}/fact", ["order_id"])
         self.fingerprints = VersionedTable(spark, f"{root.rstrip('/')}/fingerprints")
 
     def apply(self, orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> int:
@@ -84,11 +85,10 @@ class IncrementalFact:
             return df.join(touched, "order_id", "left_semi")
 
         recomputed = star.fact_orders(only(orders), only(items), only(payments), only(reviews))
-        old_fact = self.fact.read()
-        merged = recomputed if old_fact is None else old_fact.join(touched, "order_id", "left_anti").unionByName(recomputed)
-        self.fact.write(merged)
+        gone = touched.join(recomputed.select("order_id"), "order_id", "left_anti")
+        self.fact.write_delta(recomputed, deleted_keys=gone)
         self.fingerprints.write(new_fp)
         return n
 
     def read(self) -> DataFrame:
-        return self.fact.read()
+        return self.fact.read().select(*star.FACT_COLUMNS)

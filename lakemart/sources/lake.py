@@ -4,16 +4,17 @@
   ``<table>/snapshot=<yyyyMMdd_HHmmss>/``; readers take the newest complete one.
 * Cleaned (Silver) and published (Gold) tables are overwritten whole.
 * Keyed extracts (one year of holidays) replace only their own partition.
-* Incrementally maintained tables are versioned: every change writes a new
-  ``v=<n>`` directory and readers take the highest, so a table is never
-  overwritten while it is being read and a failed write leaves the previous
-  version intact.
+* Tables replaced whole by a job that also reads them are versioned: every
+  change writes a new ``v=<n>`` directory and readers take the highest, so a
+  table is never overwritten while it is being read.
+* Incrementally maintained tables are keyed delta tables: each change appends
+  only the rows of the keys it touched, readers take the newest row per key,
+  and compaction folds deltas into a base.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,23 +199,98 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self.path(v))
         return v
 
-    def upsert(self, updates: DataFrame, key: list[str], combine: Callable[[DataFrame], DataFrame] | None = None) -> int:
-        """Replace the rows of every key present in ``updates``.
 
-        With ``combine`` the old rows of those keys are unioned with the
-        updates and passed through it (for example a per-key min), so the
-        merge is associative; without it the update rows simply win.
-        """
-        old = self.read()
-        if old is None:
-            new = combine(updates) if combine else updates
+# ---------------------------------------------------------------------------
+# Keyed delta tables
+# ---------------------------------------------------------------------------
+
+DELTA_PREFIX = "delta="
+BASE_PREFIX = "base="
+SEQ_COL = "_delta_seq"
+DELETED_COL = "_deleted"
+
+
+class KeyedDeltaTable:
+    """A table keyed by ``key`` maintained by appending changed rows.
+
+    Each change writes only the rows of the keys it touches as
+    ``delta=<n>/`` (a row with ``_deleted`` true removes its key). Readers take
+    the newest row per key across the latest compacted ``base=<m>/`` and the
+    deltas after it, so a batch costs what it changed, not the table size.
+    :meth:`compact` folds deltas into a new base. Directories without a
+    ``_SUCCESS`` marker are ignored, so a stopped write is simply redone, and
+    writing the same rows again leaves what readers see unchanged.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], compact_every: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.compact_every = compact_every
+
+    def _numbers(self, prefix: str) -> list[int]:
+        out = []
+        for d in list_dirs(self.spark, self.root):
+            if d.startswith(prefix) and is_complete(self.spark, f"{self.root}/{d}"):
+                out.append(int(d[len(prefix):]))
+        return sorted(out)
+
+    def last_seq(self) -> int:
+        """Sequence number of the newest complete delta or base (0 when empty)."""
+        nums = self._numbers(DELTA_PREFIX) + self._numbers(BASE_PREFIX)
+        return max(nums) if nums else 0
+
+    def _path(self, prefix: str, n: int) -> str:
+        return f"{self.root}/{prefix}{n:08d}"
+
+    def write_delta(self, rows: DataFrame, deleted_keys: DataFrame | None = None, seq: int | None = None) -> int:
+        """Append changed rows (and deletions); returns the delta's sequence number."""
+        n = seq if seq is not None else self.last_seq() + 1
+        out = rows.withColumn(DELETED_COL, F.lit(False))
+        if deleted_keys is not None:
+            tomb = deleted_keys.select(*self.key)
+            for f in rows.schema.fields:
+                if f.name not in self.key:
+                    tomb = tomb.withColumn(f.name, F.lit(None).cast(f.dataType))
+            out = out.unionByName(tomb.select(*rows.columns).withColumn(DELETED_COL, F.lit(True)))
+        out.withColumn(SEQ_COL, F.lit(n).cast("long")).write.mode("overwrite").parquet(self._path(DELTA_PREFIX, n))
+        if len([d for d in self._numbers(DELTA_PREFIX) if d > (self._latest_base() or 0)]) >= self.compact_every:
+            self.compact()
+        return n
+
+    def _latest_base(self) -> int | None:
+        b = self._numbers(BASE_PREFIX)
+        return b[-1] if b else None
+
+    def _with_history(self) -> DataFrame | None:
+        base = self._latest_base()
+        paths = [self._path(BASE_PREFIX, base)] if base is not None else []
+        paths += [self._path(DELTA_PREFIX, n) for n in self._numbers(DELTA_PREFIX) if base is None or n > base]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
+
+    def read(self) -> DataFrame | None:
+        """The newest row of every live key."""
+        from lakemart.operators.clean import dedup_by_key
+
+        df = self._with_history()
+        if df is None:
+            return None
+        base = self._latest_base()
+        deltas = [n for n in self._numbers(DELTA_PREFIX) if base is None or n > base]
+        if base is not None and not deltas:
+            latest = df
         else:
-            keys = updates.select(*key).distinct()
-            untouched = old.join(keys, key, "left_anti")
-            if combine:
-                touched_old = old.join(keys, key, "left_semi")
-                changed = combine(touched_old.unionByName(updates))
-            else:
-                changed = updates
-            new = untouched.unionByName(changed)
-        return self.write(new)
+            latest = dedup_by_key(df, self.key, order=-F.col(SEQ_COL))
+        return latest.where(~F.col(DELETED_COL)).drop(DELETED_COL, SEQ_COL)
+
+    def compact(self) -> None:
+        """Write the current rows as a new base covering every delta so far."""
+        n = self.last_seq()
+        current = self.read()
+        if current is None:
+            return
+        current.withColumn(DELETED_COL, F.lit(False)).withColumn(SEQ_COL, F.lit(n).cast("long")).write.mode(
+            "overwrite"
+        ).parquet(self._path(BASE_PREFIX, n))

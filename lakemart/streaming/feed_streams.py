@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.plans.feed import CLOSING_STEPS, FeedStore, normalize_status
-from lakemart.sources.lake import VersionedTable
+from lakemart.sources.lake import KeyedDeltaTable
 
 FEED_SCHEMA = (
     "event_id string, order_id string, seller_id string, order_status string, "
@@ -61,11 +61,15 @@ def _overwrite_into(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def _upsert_into(spark: SparkSession, root: str, key: list[str]) -> Callable[[DataFrame, int], None]:
-    """Sink for update-mode results: each batch replaces the rows of its keys."""
-    table = VersionedTable(spark, root)
+    """Sink for update-mode results: each batch appends the new rows of its keys.
+
+    The delta's sequence number is the batch id, so a batch replayed after a
+    restart rewrites the same delta instead of adding another.
+    """
+    table = KeyedDeltaTable(spark, root, key)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, key)
+        table.write_delta(batch, seq=batch_id + 1)
 
     return write
 
@@ -174,7 +178,7 @@ def stream_late_delivery_alerts(
         "order_id", F.col("d.status_ts").alias("delivered_ts"), F.col("d.seller_id").alias("seller_id")
     )
     run_until_caught_up(earliest, checkpoint, _upsert_into(spark, state_root, ["order_id"]), mode="update")
-    state = VersionedTable(spark, state_root).read()
+    state = KeyedDeltaTable(spark, state_root, ["order_id"]).read()
     if state is None:
         return spark.createDataFrame(
             [], "order_id string, seller_id string, delivered_ts timestamp_ntz, estimated_ts timestamp_ntz, hours_late double"
@@ -212,7 +216,7 @@ def stream_stalled_orders(
         F.max("status_ts").alias("last_ts"),
     )
     run_until_caught_up(per_order, checkpoint, _upsert_into(spark, state_root, ["order_id"]), mode="update")
-    state = VersionedTable(spark, state_root).read()
+    state = KeyedDeltaTable(spark, state_root, ["order_id"]).read()
     if state is None:
         return spark.createDataFrame([], "order_id string, approved_ts timestamp_ntz, deadline_ts timestamp_ntz")
     return stalled_orders(state, days)
