@@ -586,3 +586,65 @@ def zip_centroids_from(spark, export_dir: str) -> DataFrame:
 def delivery_distance_by_state_from(spark, export_dir: str) -> DataFrame:
     i = Inputs(spark, export_dir)
     return delivery_distance_by_state(i.fact(), i.dim_customer(), i.first_merchants(), zip_centroids(i.clean("geo_points")))
+
+
+# ---------------------------------------------------------------------------
+# Holiday effect and shipping promises
+# ---------------------------------------------------------------------------
+
+
+def holiday_sales_lift(fact: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Mean orders and revenue per order day on holidays versus other days, per year.
+
+    Days are the purchase dates with at least one order. The lift is the
+    holiday mean over the ordinary-day mean of the same year.
+    """
+    daily = daily_orders_with_holidays(fact, holidays)
+    per_kind = daily.groupBy(
+        F.year("date").cast("int").alias("year"),
+        F.when(F.col("is_holiday"), F.lit("holiday")).otherwise(F.lit("other")).alias("day_kind"),
+    ).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.col("order_count").cast("double")).alias("mean_orders"),
+        F.avg(F.col("revenue")).alias("mean_revenue"),
+    )
+    other = per_kind.where(F.col("day_kind") == "other").select(
+        "year", F.col("mean_orders").alias("_base_orders")
+    )
+    return per_kind.join(other, "year", "left").select(
+        "year", "day_kind", "days", "mean_orders", "mean_revenue",
+        safe_ratio("mean_orders", "_base_orders").alias("orders_lift"),
+    )
+
+
+def seller_shipping_breaches(lines: DataFrame, first_headers: DataFrame) -> DataFrame:
+    """Per seller: lines with a known carrier handover and those handed over after the line's limit.
+
+    A line breaches when its order reached the carrier strictly after the
+    line's shipping limit. Lines whose order has no handover time are not judged.
+    """
+    from lakemart.functions.temporal import parse_timestamp
+
+    l = lines.where(F.col("seller_id").isNotNull()).select(
+        "seller_id", "order_id", parse_timestamp("shipping_limit_date").alias("_limit")
+    )
+    h = first_headers.select("order_id", F.col("order_delivered_carrier_date").alias("_carrier"))
+    j = l.join(h, "order_id").where(F.col("_carrier").isNotNull() & F.col("_limit").isNotNull())
+    agg = j.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("judged_lines"),
+        count_true(F.col("_carrier") > F.col("_limit")).alias("late_handover_lines"),
+    )
+    return agg.select(
+        "seller_id", "judged_lines", "late_handover_lines",
+        safe_ratio("late_handover_lines", "judged_lines").alias("late_handover_share"),
+    )
+
+
+def holiday_sales_lift_from(spark, export_dir: str) -> DataFrame:
+    i = Inputs(spark, export_dir)
+    return holiday_sales_lift(i.fact(), i.clean("holidays"))
+
+
+def seller_shipping_breaches_from(spark, export_dir: str) -> DataFrame:
+    i = Inputs(spark, export_dir)
+    return seller_shipping_breaches(i.clean("order_lines"), i.first_headers())

@@ -255,3 +255,19 @@ d AS (SELECT customer_state, delivery_days,
 SELECT customer_state AS state, count(*) AS order_count, avg(km) AS avg_distance_km,
        avg(delivery_days) AS avg_delivery_days
 FROM d GROUP BY 1"""
+
+HOLIDAY_SALES_LIFT_SQL = f"""WITH daily AS ({DAILY_ORDERS_WITH_HOLIDAYS_SQL}),
+k AS (SELECT CAST(year(date) AS INTEGER) AS year, CASE WHEN is_holiday THEN 'holiday' ELSE 'other' END AS day_kind,
+             count(*) AS days, avg(CAST(order_count AS DOUBLE)) AS mean_orders, avg(revenue) AS mean_revenue
+      FROM daily GROUP BY 1, 2)
+SELECT k.year, k.day_kind, k.days, k.mean_orders, k.mean_revenue,
+       k.mean_orders / nullif(o.mean_orders, 0) AS orders_lift
+FROM k LEFT JOIN (SELECT year, mean_orders FROM k WHERE day_kind = 'other') o ON k.year = o.year"""
+
+SELLER_SHIPPING_BREACHES_SQL = f"""WITH {HEADERS_FIRST_CTE},
+{LINES_CTE},
+j AS (SELECT l.seller_id, {ts_sql('l.shipping_limit_date')} AS lim, h.carrier_ts AS carrier
+      FROM lines l JOIN hdr1 h ON l.order_id = h.order_id WHERE l.seller_id IS NOT NULL)
+SELECT seller_id, count(*) AS judged_lines, count(*) FILTER (WHERE carrier > lim) AS late_handover_lines,
+       CAST(count(*) FILTER (WHERE carrier > lim) AS DOUBLE) / count(*) AS late_handover_share
+FROM j WHERE carrier IS NOT NULL AND lim IS NOT NULL GROUP BY 1"""

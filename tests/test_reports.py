@@ -33,6 +33,8 @@ CASES = [
     ("category_pairs_in_orders", reports.category_pairs_in_orders_from, S.CATEGORY_PAIRS_IN_ORDERS_SQL, False),
     ("zip_centroids", reports.zip_centroids_from, S.ZIP_CENTROIDS_SQL, False),
     ("delivery_distance_by_state", reports.delivery_distance_by_state_from, S.DELIVERY_DISTANCE_BY_STATE_SQL, False),
+    ("holiday_sales_lift", reports.holiday_sales_lift_from, S.HOLIDAY_SALES_LIFT_SQL, False),
+    ("seller_shipping_breaches", reports.seller_shipping_breaches_from, S.SELLER_SHIPPING_BREACHES_SQL, False),
 ]
 
 
