@@ -77,14 +77,17 @@ def key_duplicate_report(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame
     """Key surplus before and after cleaning; what remains after cleaning is a real conflict."""
     parts = []
     for table, key in keys:
-        before = key_surplus(raw[table], key).select(F.lit(1).alias("_j"), F.col("surplus").alias("surplus_raw"))
-        after = key_surplus(cleaned[table], key).select(F.lit(1).alias("_j"), F.col("surplus").alias("surplus_clean"))
-        parts.append(
-            before.join(after, "_j").select(
-                F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "surplus_raw", "surplus_clean"
+        for stage, frames in (("raw", raw), ("clean", cleaned)):
+            parts.append(
+                key_surplus(frames[table], key).select(
+                    F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), F.lit(stage).alias("_stage"), "surplus"
+                )
             )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    tagged = reduce(DataFrame.unionByName, parts)
+    return tagged.groupBy("table_name", "key_column").agg(
+        F.max(F.when(F.col("_stage") == "raw", F.col("surplus"))).alias("surplus_raw"),
+        F.max(F.when(F.col("_stage") == "clean", F.col("surplus"))).alias("surplus_clean"),
+    )
 
 
 def dangling(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:

@@ -223,14 +223,19 @@ def stream_stalled_orders(
 
 
 def stalled_orders(per_order: DataFrame, days: int = 7) -> DataFrame:
-    """Stalled orders from per-order (approved_ts, closed_ts, last_ts)."""
-    horizon = per_order.agg(F.max("last_ts").alias("_now")).withColumn("_j", F.lit(1))
+    """Stalled orders from per-order (approved_ts, closed_ts, last_ts).
+
+    The feed's latest event time is one aggregated value, read once and
+    compared as a literal.
+    """
+    now = per_order.agg(F.max("last_ts").alias("_now")).first()["_now"]
     deadline = F.timestamp_add("DAY", F.lit(days), F.col("approved_ts"))
     cand = per_order.where(F.col("approved_ts").isNotNull()).select(
-        "order_id", "approved_ts", deadline.alias("deadline_ts"), "closed_ts", F.lit(1).alias("_j")
+        "order_id", "approved_ts", deadline.alias("deadline_ts"), "closed_ts"
     )
-    # the horizon is a single aggregated row, so broadcasting it is bounded
-    j = cand.join(F.broadcast(horizon), "_j")
-    return j.where(
-        (F.col("closed_ts").isNull() | (F.col("closed_ts") > F.col("deadline_ts"))) & (F.col("deadline_ts") <= F.col("_now"))
+    if now is None:
+        return cand.where(F.lit(False)).select("order_id", "approved_ts", "deadline_ts")
+    return cand.where(
+        (F.col("closed_ts").isNull() | (F.col("closed_ts") > F.col("deadline_ts")))
+        & (F.col("deadline_ts") <= F.lit(now).cast("timestamp_ntz"))
     ).select("order_id", "approved_ts", "deadline_ts")
