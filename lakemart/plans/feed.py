@@ -128,7 +128,10 @@ class FeedStore:
         new = dedup_events(landing)
         known = self.events()
         if known is not None:
-            new = new.join(known.select("event_id"), "event_id", "left_anti").select(*FEED_COLUMNS)
+            # ids of this landing already stored: the history is probed with the
+            # landing's ids (broadcast when measured small), so it is not shuffled
+            seen = known.select("event_id").join(new.select("event_id"), "event_id", "left_semi")
+            new = new.join(seen, "event_id", "left_anti").select(*FEED_COLUMNS)
         count = new.count()
         if count == 0:
             return 0
