@@ -237,5 +237,5 @@ def stalled_orders(per_order: DataFrame, days: int = 7) -> DataFrame:
         return cand.where(F.lit(False)).select("order_id", "approved_ts", "deadline_ts")
     return cand.where(
         (F.col("closed_ts").isNull() | (F.col("closed_ts") > F.col("deadline_ts")))
-        & (F.col("deadline_ts") <= F.lit(now).cast("timestamp_ntz"))
+        & (F.col("deadline_ts") <= F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
     ).select("order_id", "approved_ts", "deadline_ts")
