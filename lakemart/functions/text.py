@@ -28,3 +28,14 @@ def normalize_name(name: str) -> str:
     underscores.
     """
     return name.strip().lower().replace(" ", "_").replace("-", "_")
+
+
+# Accented letters and the base letters they fold to, position by position.
+ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñýÿÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝ"
+UNACCENTED = "aaaaaaeeeeiiiiooooouuuucnyyAAAAAAEEEEIIIIOOOOOUUUUCNY"
+
+
+def fold_accents(col: Column | str) -> Column:
+    """Lower-case and strip the accents of Latin letters (``São`` -> ``sao``)."""
+    col = F.col(col) if isinstance(col, str) else col
+    return F.translate(F.lower(col), ACCENTED, UNACCENTED)

@@ -19,13 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from lakemart.functions.temporal import year_month
+from lakemart.functions.text import fold_accents
 
 SPLIT_DATE = "2018-05-01"
 
-# Accented letters folded to their base letter before tokenising review text.
-ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñýÿÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝ"
-UNACCENTED = "aaaaaaeeeeiiiiooooouuuucnyyAAAAAAEEEEIIIIOOOOOUUUUCNY"
-
 
 def _p_low(scored: DataFrame, *keys: str) -> DataFrame:
     return scored.select(*keys, vector_to_array("probability")[1].cast("double").alias("p_low"))
@@ -97,7 +94,7 @@ def low_review_classifier(fact: DataFrame, dim_customer: DataFrame, products: Da
 def review_text(reviews: DataFrame) -> DataFrame:
     """Title and message, lower-cased and with accents folded."""
     text = F.concat_ws(" ", F.coalesce("review_comment_title", F.lit("")), F.col("review_comment_message"))
-    return reviews.withColumn("text", F.translate(F.lower(text), ACCENTED, UNACCENTED))
+    return reviews.withColumn("text", fold_accents(text))
 
 
 def review_text_sentiment(reviews: DataFrame, split_date: str = SPLIT_DATE, features: int = 1 << 18) -> DataFrame:

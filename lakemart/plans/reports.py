@@ -648,3 +648,65 @@ def holiday_sales_lift_from(spark, export_dir: str) -> DataFrame:
 def seller_shipping_breaches_from(spark, export_dir: str) -> DataFrame:
     i = Inputs(spark, export_dir)
     return seller_shipping_breaches(i.clean("order_lines"), i.first_headers())
+
+
+# ---------------------------------------------------------------------------
+# Freight pricing and place-name spellings
+# ---------------------------------------------------------------------------
+
+
+def product_size_freight(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Freight per kilogram and per litre of parcel volume, per original category.
+
+    Only lines whose product has a positive weight and all three sizes count,
+    and whose freight is known.
+    """
+    p = products.select(
+        "product_id",
+        F.col("product_category_name").alias("category"),
+        F.col("product_weight_g").cast("double").alias("_g"),
+        (F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")).cast("double").alias("_cm3"),
+    ).where((F.col("_g") > 0) & (F.col("_cm3") > 0))
+    j = lines.where(F.col("freight_value").isNotNull()).select("product_id", "freight_value").join(p, "product_id")
+    agg = j.groupBy("category").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum(F.col("freight_value").cast("double")).alias("_f"),
+        F.sum("_g").alias("_g"),
+        F.sum("_cm3").alias("_cm3"),
+    )
+    return agg.select(
+        "category",
+        "line_count",
+        (F.col("_f") / (F.col("_g") / F.lit(1000.0))).alias("freight_per_kg"),
+        (F.col("_f") / (F.col("_cm3") / F.lit(1000.0))).alias("freight_per_litre"),
+    )
+
+
+def geo_spelling_variants(geo: DataFrame) -> DataFrame:
+    """Zip prefixes whose city is written in more than one way that folds to the same name.
+
+    Spellings are compared after lower-casing and stripping accents; each
+    group lists its distinct spellings and the map points carrying them.
+    """
+    from lakemart.functions.text import fold_accents
+
+    g = geo.select(
+        F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
+        fold_accents("geolocation_city").alias("folded_city"),
+        F.col("geolocation_city").alias("city"),
+    )
+    agg = g.groupBy("zip_code_prefix", "folded_city").agg(
+        F.count(F.lit(1)).alias("point_count"),
+        F.count_distinct("city").alias("spelling_count"),
+        sorted_distinct_list("city", " | ").alias("spellings"),
+    )
+    return agg.where(F.col("spelling_count") > 1)
+
+
+def product_size_freight_from(spark, export_dir: str) -> DataFrame:
+    i = Inputs(spark, export_dir)
+    return product_size_freight(i.clean("order_lines"), i.first_products())
+
+
+def geo_spelling_variants_from(spark, export_dir: str) -> DataFrame:
+    return geo_spelling_variants(Inputs(spark, export_dir).clean("geo_points"))

@@ -6,6 +6,7 @@ they run over the raw exports registered as views under their own names.
 
 from __future__ import annotations
 
+from lakemart.functions.text import ACCENTED, UNACCENTED
 from lakemart.plans.star_sql import (
     FACT_CTE,
     HEADERS_FIRST_CTE,
@@ -271,3 +272,20 @@ j AS (SELECT l.seller_id, {ts_sql('l.shipping_limit_date')} AS lim, h.carrier_ts
 SELECT seller_id, count(*) AS judged_lines, count(*) FILTER (WHERE carrier > lim) AS late_handover_lines,
        CAST(count(*) FILTER (WHERE carrier > lim) AS DOUBLE) / count(*) AS late_handover_share
 FROM j WHERE carrier IS NOT NULL AND lim IS NOT NULL GROUP BY 1"""
+
+PRODUCT_SIZE_FREIGHT_SQL = f"""WITH {LINES_CTE},
+{PRODUCTS_CTE},
+p AS (SELECT product_id, product_category_name AS category, CAST(product_weight_g AS DOUBLE) AS g,
+             CAST(product_length_cm * product_height_cm * product_width_cm AS DOUBLE) AS cm3
+      FROM prod1 WHERE product_weight_g > 0 AND product_length_cm * product_height_cm * product_width_cm > 0),
+j AS (SELECT p.category, CAST(l.freight_value AS DOUBLE) AS f, p.g, p.cm3
+      FROM lines l JOIN p ON l.product_id = p.product_id WHERE l.freight_value IS NOT NULL)
+SELECT category, count(*) AS line_count, sum(f) / (sum(g) / 1000.0) AS freight_per_kg,
+       sum(f) / (sum(cm3) / 1000.0) AS freight_per_litre
+FROM j GROUP BY 1"""
+
+GEO_SPELLING_VARIANTS_SQL = f"""WITH {GEO_CTE},
+g AS (SELECT zip_code_prefix, translate(lower(city), '{ACCENTED}', '{UNACCENTED}') AS folded_city, city FROM geo)
+SELECT zip_code_prefix, folded_city, count(*) AS point_count, count(DISTINCT city) AS spelling_count,
+       string_agg(DISTINCT city, ' | ' ORDER BY city) AS spellings
+FROM g GROUP BY 1, 2 HAVING count(DISTINCT city) > 1"""

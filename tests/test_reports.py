@@ -35,6 +35,8 @@ CASES = [
     ("delivery_distance_by_state", reports.delivery_distance_by_state_from, S.DELIVERY_DISTANCE_BY_STATE_SQL, False),
     ("holiday_sales_lift", reports.holiday_sales_lift_from, S.HOLIDAY_SALES_LIFT_SQL, False),
     ("seller_shipping_breaches", reports.seller_shipping_breaches_from, S.SELLER_SHIPPING_BREACHES_SQL, False),
+    ("product_size_freight", reports.product_size_freight_from, S.PRODUCT_SIZE_FREIGHT_SQL, False),
+    ("geo_spelling_variants", reports.geo_spelling_variants_from, S.GEO_SPELLING_VARIANTS_SQL, False),
 ]
 
 
