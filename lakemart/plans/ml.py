@@ -12,7 +12,16 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    Bucketizer,
+    HashingTF,
+    IDF,
+    OneHotEncoder,
+    RegexTokenizer,
+    StandardScaler,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +56,10 @@ ORDER_NUMERIC = (
 )
 ORDER_CATEGORICAL = ("customer_state", "product_category_name", "order_status")
 
+# Delivery-day bands (undelivered orders fall in the first band), so the
+# linear model can weigh very fast, normal and very slow deliveries apart.
+DELIVERY_DAY_BANDS = [-float("inf"), -50.0, 0.0, 3.0, 6.0, 9.0, 12.0, 15.0, 20.0, 25.0, 30.0, 40.0, float("inf")]
+
 
 def order_features(fact: DataFrame, dim_customer: DataFrame, products: DataFrame) -> DataFrame:
     """Fact rows with customer and product attributes; one row per order.
@@ -67,7 +80,11 @@ def order_features(fact: DataFrame, dim_customer: DataFrame, products: DataFrame
     cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in ORDER_NUMERIC]
     flags = [F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in ("delivery_days", "item_count", "payment_value")]
     cats = [F.coalesce(F.lower(F.col(c)), F.lit("unknown")).alias(c) for c in ORDER_CATEGORICAL]
-    return base.select("order_id", "order_date", "review_score", *cols, *flags, *cats)
+    ratio = F.coalesce(
+        F.when(F.col("product_amount") > 0, (F.col("freight_amount") / F.col("product_amount")).cast("double")), F.lit(0.0)
+    ).alias("freight_ratio")
+    band = F.coalesce(F.col("delivery_days").cast("double"), F.lit(-100.0)).alias("delivery_band_input")
+    return base.select("order_id", "order_date", "review_score", *cols, *flags, *cats, ratio, band)
 
 
 def low_review_classifier(fact: DataFrame, dim_customer: DataFrame, products: DataFrame, split_date: str = SPLIT_DATE) -> DataFrame:
@@ -77,12 +94,17 @@ def low_review_classifier(fact: DataFrame, dim_customer: DataFrame, products: Da
     train = feats.where(F.col("order_date") < F.lit(split_date).cast("date"))
     score = feats.where(F.col("order_date") >= F.lit(split_date).cast("date"))
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in ORDER_CATEGORICAL]
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in ORDER_CATEGORICAL], outputCols=[f"{c}_vec" for c in ORDER_CATEGORICAL], handleInvalid="keep")
-    numeric = list(ORDER_NUMERIC) + [f"{c}_missing" for c in ("delivery_days", "item_count", "payment_value")]
-    asm = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in ORDER_CATEGORICAL], outputCol="raw")
+    bands = Bucketizer(splits=DELIVERY_DAY_BANDS, inputCol="delivery_band_input", outputCol="delivery_band")
+    enc = OneHotEncoder(
+        inputCols=[f"{c}_idx" for c in ORDER_CATEGORICAL] + ["delivery_band"],
+        outputCols=[f"{c}_vec" for c in ORDER_CATEGORICAL] + ["delivery_band_vec"],
+        handleInvalid="keep",
+    )
+    numeric = list(ORDER_NUMERIC) + [f"{c}_missing" for c in ("delivery_days", "item_count", "payment_value")] + ["freight_ratio"]
+    asm = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in ORDER_CATEGORICAL] + ["delivery_band_vec"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01, elasticNetParam=0.0)
-    model = Pipeline(stages=[*idx, enc, asm, scaler, lr]).fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.1, elasticNetParam=0.0)
+    model = Pipeline(stages=[*idx, bands, enc, asm, scaler, lr]).fit(train)
     return _p_low(model.transform(score), "order_id")
 
 
