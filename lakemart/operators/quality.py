@@ -52,29 +52,36 @@ def table_check_rows(df: DataFrame | None, spec: TableChecks) -> list[tuple]:
             rows.append(("unique", t, spec.unique_key, None, False))
         rows += [("non_negative", t, c, None, False) for c in spec.non_negative]
         return rows
-    missing = [c for c in ([spec.unique_key] if spec.unique_key else []) + list(spec.non_negative) if c not in df.columns]
-    if missing:
-        raise ValueError(f"{t}: checked columns missing: {missing}")
-    negs = [F.count_if(F.col(c) < 0).alias(f"_neg_{i}") for i, c in enumerate(spec.non_negative)]
-    if spec.unique_key:
-        per_key = df.groupBy(spec.unique_key).agg(
-            F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c) < 0).alias(f"_neg_{i}") for i, c in enumerate(spec.non_negative)]
+    present = set(df.columns)
+    key = spec.unique_key if spec.unique_key in present else None
+    signs = [c for c in spec.non_negative if c in present]
+    negs = [F.count_if(F.col(c) < 0).alias(f"_neg_{i}") for i, c in enumerate(signs)]
+    if key:
+        per_key = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c) < 0).alias(f"_neg_{i}") for i, c in enumerate(signs)]
         )
         stats = per_key.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
             F.count(F.lit(1)).alias("_keys"),
-            *[F.coalesce(F.sum(f"_neg_{i}"), F.lit(0)).alias(f"_neg_{i}") for i in range(len(spec.non_negative))],
+            *[F.coalesce(F.sum(f"_neg_{i}"), F.lit(0)).alias(f"_neg_{i}") for i in range(len(signs))],
         ).first()
     else:
         stats = df.agg(F.count(F.lit(1)).alias("_rows"), *negs).first()
     n = int(stats["_rows"])
     rows = [("exists", t, None, 0, True), ("min_rows", t, None, 0 if n >= spec.min_rows else 1, n >= spec.min_rows)]
     if spec.unique_key:
-        surplus = n - int(stats["_keys"])
-        rows.append(("unique", t, spec.unique_key, surplus, surplus == 0))
-    for i, c in enumerate(spec.non_negative):
-        v = int(stats[f"_neg_{i}"] or 0)
-        rows.append(("non_negative", t, c, v, v == 0))
+        if key:
+            surplus = n - int(stats["_keys"])
+            rows.append(("unique", t, key, surplus, surplus == 0))
+        else:
+            # a checked column that is missing fails its check instead of stopping the report
+            rows.append(("unique", t, spec.unique_key, None, False))
+    for c in spec.non_negative:
+        if c in present:
+            v = int(stats[f"_neg_{signs.index(c)}"] or 0)
+            rows.append(("non_negative", t, c, v, v == 0))
+        else:
+            rows.append(("non_negative", t, c, None, False))
     return rows
 
 

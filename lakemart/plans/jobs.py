@@ -92,9 +92,12 @@ def run_pipeline(
     from lakemart.plans.silver import refresh_silver
     from lakemart.plans.views import register_views
 
-    ingest_directory(spark, source_dir, lake, run_ts)
+    from lakemart.session import run_concurrently
+
+    landings = {"csv": lambda: ingest_directory(spark, source_dir, lake, run_ts)}
     if holiday_url:
-        ingest_holidays(spark, holiday_url, list(holiday_years), lake, run_ts)
+        landings["holidays"] = lambda: ingest_holidays(spark, holiday_url, list(holiday_years), lake, run_ts)
+    run_concurrently(landings)
     refresh_silver(spark, lake)
     report = quality_report(spark, lake)
     if any(not r[4] for r in report):

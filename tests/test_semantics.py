@@ -165,3 +165,10 @@ def test_duplicate_orders_keep_first_header(spark):
     fact = star.fact_orders(orders, t["items"], t["payments"], t["reviews"])
     o1 = fact.where("order_id = 'o1'").collect()
     assert len(o1) == 1 and o1[0]["customer_id"] == "c1"
+
+
+def test_missing_checked_column_fails_its_check(spark):
+    df = spark.createDataFrame([(1,)], "other int")
+    rows = table_check_rows(df, TableChecks("t", unique_key="k", non_negative=("v",)))
+    assert ("unique", "t", "k", None, False) in rows and ("non_negative", "t", "v", None, False) in rows
+    assert ("min_rows", "t", None, 0, True) in rows
