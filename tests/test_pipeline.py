@@ -89,3 +89,24 @@ def test_views_follow_a_later_publish(spark):
     spark.catalog.clearCache()
     assert spark.table("views_test.fact_orders").count() == 6
     assert spark.table("views_test.monthly_revenue").count() == 4
+
+
+def test_reports_over_published_tables_match_exports(spark):
+    from lakemart.plans import reports
+    from lakemart.plans.inputs import Inputs, Published
+
+    root = tempfile.mkdtemp(prefix="pipe-")
+    src, lake = write_exports(os.path.join(root, "src")), os.path.join(root, "lake")
+    jobs.run_pipeline(spark, src, lake, "20180901_000000")
+    pub = Published(spark, lake)
+    fresh = Inputs(spark, os.path.join(root, "parquet"))
+    for t in ("order_headers", "order_lines", "order_payments", "order_reviews", "shoppers", "products", "merchants"):
+        if t in ROWS:
+            spark.read.parquet(L.table_path(lake, "silver", t)).drop("_row_ord", "_source_file", "_ingestion_ts").write.parquet(
+                fresh.exports.path(t))
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
+    got = sorted((tuple(r) for r in reports.state_monthly_revenue(pub.fact(), pub.dim_customer()).collect()), key=key)
+    want = sorted((tuple(r) for r in reports.state_monthly_revenue(fresh.fact(), fresh.dim_customer()).collect()), key=key)
+    assert got == want and len(got) == 5
