@@ -1,0 +1 @@
+"""Query plans: layers, star schema, KPIs, reports, feed, estimates and learning."""
