@@ -22,6 +22,11 @@ PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition id above
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "_pos") -> DataFrame:
     """``df`` with a 1-based position in ``order``; ``order`` must be a total order."""
+    return global_positions_and_total(df, order, name)[0]
+
+
+def global_positions_and_total(df: DataFrame, order: Sequence[Column], name: str = "_pos") -> tuple[DataFrame, int]:
+    """Like :func:`global_positions`, also returning the row count (from the per-partition counts)."""
     spark = df.sparkSession
     work_root(spark)  # make sure a checkpoint folder exists
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -40,7 +45,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "_pos")
     off_df = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off long")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), PARTITION_SHIFT) + F.lit(1)
     out = pinned.join(F.broadcast(off_df), "_pid").withColumn(name, (F.col("_off") + local).cast("long"))
-    return out.drop("_pid", "_mid", "_off")
+    return out.drop("_pid", "_mid", "_off"), running
 
 
 def ntile_from_position(pos: Column, total: int, buckets: int) -> Column:
@@ -54,6 +59,5 @@ def ntile_from_position(pos: Column, total: int, buckets: int) -> Column:
 
 def ntile_by(df: DataFrame, order: Sequence[Column], buckets: int, name: str) -> DataFrame:
     """Add ``name``: the equal-sized group (1..buckets) of each row in ``order``."""
-    pos = global_positions(df, order, "_pos")
-    total = pos.count()
+    pos, total = global_positions_and_total(df, order, "_pos")
     return pos.withColumn(name, ntile_from_position(F.col("_pos"), total, buckets)).drop("_pos")

@@ -397,7 +397,9 @@ def frequent_category_sets(lines: DataFrame, products: DataFrame, min_share: flo
     """Every category set held by enough baskets, mined with distributed FP-growth."""
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = order_categories(lines, products).select("items")
+    from pyspark.storagelevel import StorageLevel
+
+    baskets = order_categories(lines, products).select("items").persist(StorageLevel.MEMORY_AND_DISK)
     n = baskets.count()
     if n == 0:
         schema = "items array<string>, size int, support_count bigint, support double"
