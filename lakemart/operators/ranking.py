@@ -29,9 +29,10 @@ def global_positions_and_total(df: DataFrame, order: Sequence[Column], name: str
     """Like :func:`global_positions`, also returning the row count (from the per-partition counts)."""
     spark = df.sparkSession
     work_root(spark)  # make sure a checkpoint folder exists
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # no explicit count: adaptive execution may merge neighbouring ranges,
+    # which keeps them in order and renumbers them consecutively
     ranged = (
-        df.repartitionByRange(parts, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
