@@ -110,3 +110,16 @@ def test_reports_over_published_tables_match_exports(spark):
     got = sorted((tuple(r) for r in reports.state_monthly_revenue(pub.fact(), pub.dim_customer()).collect()), key=key)
     want = sorted((tuple(r) for r in reports.state_monthly_revenue(fresh.fact(), fresh.dim_customer()).collect()), key=key)
     assert got == want and len(got) == 5
+
+
+def test_failed_fetch_fails_the_run_and_keeps_gold(spark):
+    import pytest
+
+    root = tempfile.mkdtemp(prefix="pipe-")
+    src, lake = write_exports(os.path.join(root, "src")), os.path.join(root, "lake")
+    jobs.run_pipeline(spark, src, lake, "20180901_000000", database="fetch_test")
+    before = gold_rows(spark, lake, "fact_orders")
+    missing = f"file://{root}/no_such_service/{{param}}.json"
+    with pytest.raises(Exception):
+        jobs.run_pipeline(spark, src, lake, "20180902_000000", holiday_url=missing, holiday_years=[2018], database="fetch_test")
+    assert gold_rows(spark, lake, "fact_orders") == before
