@@ -106,10 +106,11 @@ class FeedStore:
         return f"{self.root}/events/batch={n:08d}"
 
     def events(self, upto: int | None = None) -> DataFrame | None:
+        """Stored events, one per ``event_id`` (its earliest-landed copy)."""
         paths = [self._batch_path(n) for n in self._batches() if upto is None or n <= upto]
         if not paths:
             return None
-        return self.spark.read.parquet(*paths).select(*FEED_COLUMNS)
+        return dedup_events(self.spark.read.parquet(*paths))
 
     def _catch_up(self) -> None:
         done = self.state.last_seq()
@@ -118,9 +119,16 @@ class FeedStore:
             return
         last = pending[-1]
         fresh = self.spark.read.parquet(*[self._batch_path(n) for n in pending])
-        touched = fresh.select("order_id").distinct()
+        earlier = [self._batch_path(n) for n in self._batches() if n <= done]
+        # orders of the fresh events, and of stored copies a fresh copy replaces
+        touched = fresh.select("order_id")
+        if earlier:
+            replaced = self.spark.read.parquet(*earlier).join(fresh.select("event_id"), "event_id", "left_semi")
+            touched = touched.unionByName(replaced.select("order_id"))
+        touched = touched.distinct()
         recomputed = current_status(self.events(upto=last).join(touched, "order_id", "left_semi"))
-        self.state.write_delta(recomputed, seq=last)
+        gone = touched.join(recomputed.select("order_id"), "order_id", "left_anti")
+        self.state.write_delta(recomputed, deleted_keys=gone, seq=last)
 
     def merge(self, landing: DataFrame) -> int:
         """Merge one landing of feed rows; returns the number of new events."""
@@ -128,10 +136,17 @@ class FeedStore:
         new = dedup_events(landing)
         known = self.events()
         if known is not None:
-            # ids of this landing already stored: the history is probed with the
-            # landing's ids (broadcast when measured small), so it is not shuffled
-            seen = known.select("event_id").join(new.select("event_id"), "event_id", "left_semi")
-            new = new.join(seen, "event_id", "left_anti").select(*FEED_COLUMNS)
+            # stored copies of this landing's events: the history is probed with
+            # the landing's ids (broadcast when measured small), not shuffled.
+            # A copy is kept unless an equal-or-earlier-landed copy is stored.
+            seen = known.select("event_id", F.col("landed_ts").alias("_stored_ts")).join(
+                new.select("event_id"), "event_id", "left_semi"
+            )
+            new = (
+                new.join(seen, "event_id", "left")
+                .where(F.col("_stored_ts").isNull() | (F.col("landed_ts") < F.col("_stored_ts")))
+                .select(*FEED_COLUMNS)
+            )
         count = new.count()
         if count == 0:
             return 0

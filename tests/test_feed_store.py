@@ -118,3 +118,16 @@ def test_watermark_drops_late_events(spark):
     got = {r["window_start"]: r["order_count"] for r in S.stream_watermarked_hourly_counts(
         spark, land, os.path.join(root, "out"), os.path.join(root, "cp"), files_per_batch=1).collect()}
     assert got == {T(2018, 1, 1, 10): 1, T(2018, 1, 1, 15): 1}
+
+
+def test_earlier_landed_copy_wins_in_any_merge_order(spark):
+    """A re-sent copy that differs: the copy that landed first counts, whichever is merged first."""
+    first = [("r1", "o9", "s9", "approved", T(2018, 3, 1, 10), T(2018, 3, 1, 11))]
+    resent = [("r1", "o9", "s9", "canceled", T(2018, 3, 1, 10), T(2018, 3, 5, 11))]
+    one_shot = _rows(order_feed_current(spark.createDataFrame(first + resent, SCHEMA)))
+    store = FeedStore(spark, tempfile.mkdtemp(prefix="feed-r-"))
+    store.merge(spark.createDataFrame(resent, SCHEMA))
+    store.merge(spark.createDataFrame(first, SCHEMA))
+    assert _rows(store.read()) == one_shot
+    assert store.read().first()["order_status"] == "approved"
+    assert store.merge(spark.createDataFrame(resent, SCHEMA)) == 0
