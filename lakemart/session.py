@@ -8,13 +8,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "lakemart", shuffle_partitions: int | None = None) -> SparkSession:
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(
+    master: str | None = None,
+    app_name: str = "lakemart",
+    shuffle_partitions: int | None = None,
+    rocksdb_state: bool = True,
+) -> SparkSession:
     """A session with adaptive execution on and times taken as written.
 
     On a cluster pass ``master=None`` and let ``spark-submit`` decide; the
     shuffle partition count then comes from the cluster's defaults unless
     given. Adaptive execution coalesces small partitions and splits skewed
-    join partitions at run time.
+    join partitions at run time. Streaming state goes to RocksDB (on local
+    disk, checkpointed with the query) unless ``rocksdb_state`` is false.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +37,8 @@ def build_session(master: str | None = None, app_name: str = "lakemart", shuffle
     )
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        b = b.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     spark = b.getOrCreate()
     return spark
 

@@ -8,7 +8,8 @@ from its checkpoint ends with the same table: nothing counted twice, nothing
 lost. Runs use ``availableNow``: consume what has landed, then stop.
 
 Stateful work uses Spark's state store (dedup, aggregation, watermarks);
-choose the RocksDB state store provider for large state.
+``lakemart.session.build_session`` configures the RocksDB provider, which
+keeps large state on local disk and checkpoints it with the query.
 """
 
 from __future__ import annotations
