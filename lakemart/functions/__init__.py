@@ -19,13 +19,14 @@ from lakemart.functions.temporal import (
     calendar_parts,
     day_name,
     elapsed_days,
+    elapsed_micros,
     elapsed_hours,
     is_late,
     months_between_calendar,
     parse_timestamp,
     year_month,
 )
-from lakemart.functions.text import UNICODE_WHITESPACE, normalize_name, trim_unicode
+from lakemart.functions.text import UNICODE_WHITESPACE, fold_accents, normalize_name, trim_unicode
 
 __all__ = [
     "UNICODE_WHITESPACE",
@@ -34,8 +35,10 @@ __all__ = [
     "count_true",
     "day_name",
     "elapsed_days",
+    "elapsed_micros",
     "elapsed_hours",
     "first_non_null",
+    "fold_accents",
     "int_div",
     "is_late",
     "money_to_double",
