@@ -642,6 +642,39 @@ def seller_shipping_breaches(lines: DataFrame, first_headers: DataFrame) -> Data
     )
 
 
+def seller_delivery_performance(lines: DataFrame, first_headers: DataFrame) -> DataFrame:
+    """Per seller and purchase month: orders judged and the share handed to the carrier late.
+
+    An order counts for a seller when it has a line of that seller with a
+    shipping limit and a known carrier handover; it is late for the seller
+    when the handover came after any of that seller's line limits.
+    """
+    from lakemart.functions.temporal import parse_timestamp
+
+    l = lines.where(F.col("seller_id").isNotNull()).select(
+        "seller_id", "order_id", parse_timestamp("shipping_limit_date").alias("_limit")
+    )
+    h = first_headers.where(F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id",
+        year_month("order_purchase_timestamp").alias("year_month"),
+        F.col("order_delivered_carrier_date").alias("_carrier"),
+    )
+    j = l.join(h, "order_id").where(F.col("_carrier").isNotNull() & F.col("_limit").isNotNull())
+    per_order = j.groupBy("seller_id", "year_month", "order_id").agg(
+        F.max((F.col("_carrier") > F.col("_limit")).cast("int")).alias("_late")
+    )
+    agg = per_order.groupBy("seller_id", "year_month").agg(
+        F.count(F.lit(1)).alias("judged_orders"), F.sum("_late").cast("bigint").alias("late_orders")
+    )
+    return agg.select("seller_id", "year_month", "judged_orders", "late_orders",
+                      safe_ratio("late_orders", "judged_orders").alias("late_share"))
+
+
+def seller_delivery_performance_from(spark, export_dir: str) -> DataFrame:
+    i = Inputs(spark, export_dir)
+    return seller_delivery_performance(i.clean("order_lines"), i.first_headers())
+
+
 def holiday_sales_lift_from(spark, export_dir: str) -> DataFrame:
     i = Inputs(spark, export_dir)
     return holiday_sales_lift(i.fact(), i.clean("holidays"))

@@ -289,3 +289,15 @@ g AS (SELECT zip_code_prefix, translate(lower(city), '{ACCENTED}', '{UNACCENTED}
 SELECT zip_code_prefix, folded_city, count(*) AS point_count, count(DISTINCT city) AS spelling_count,
        string_agg(DISTINCT city, ' | ' ORDER BY city) AS spellings
 FROM g GROUP BY 1, 2 HAVING count(DISTINCT city) > 1"""
+
+SELLER_DELIVERY_PERFORMANCE_SQL = f"""WITH {HEADERS_FIRST_CTE},
+{LINES_CTE},
+j AS (SELECT l.seller_id, strftime(h.purchase_ts, '%Y-%m') AS year_month, l.order_id,
+             {ts_sql('l.shipping_limit_date')} AS lim, h.carrier_ts AS carrier
+      FROM lines l JOIN hdr1 h ON l.order_id = h.order_id
+      WHERE l.seller_id IS NOT NULL AND h.purchase_ts IS NOT NULL),
+o AS (SELECT seller_id, year_month, order_id, max(CAST(carrier > lim AS INTEGER)) AS late
+      FROM j WHERE carrier IS NOT NULL AND lim IS NOT NULL GROUP BY 1, 2, 3)
+SELECT seller_id, year_month, count(*) AS judged_orders, CAST(sum(late) AS BIGINT) AS late_orders,
+       CAST(sum(late) AS DOUBLE) / count(*) AS late_share
+FROM o GROUP BY 1, 2"""

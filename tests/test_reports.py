@@ -37,6 +37,7 @@ CASES = [
     ("seller_shipping_breaches", reports.seller_shipping_breaches_from, S.SELLER_SHIPPING_BREACHES_SQL, False),
     ("product_size_freight", reports.product_size_freight_from, S.PRODUCT_SIZE_FREIGHT_SQL, False),
     ("geo_spelling_variants", reports.geo_spelling_variants_from, S.GEO_SPELLING_VARIANTS_SQL, False),
+    ("seller_delivery_performance", reports.seller_delivery_performance_from, S.SELLER_DELIVERY_PERFORMANCE_SQL, False),
 ]
 
 
