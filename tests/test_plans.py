@@ -33,3 +33,24 @@ def test_kpi_scans_prune_columns(spark, exports_dir):
     # the late rate needs order timestamps only: no line, payment or review table is scanned
     assert "order_lines" not in text and "order_payments" not in text and "order_reviews" not in text
     assert "ReadSchema" in text
+
+
+def test_filters_and_columns_reach_published_scans(spark, exports_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from lakemart.plans import publish
+
+    fact = star.fact_orders_from(spark, exports_dir)
+    flat = tempfile.mkdtemp(prefix="pub-") + "/fact"
+    fact.write.parquet(flat)
+    q = spark.read.parquet(flat).where(F.col("order_date") >= "2018-05-01").select("order_id", "payment_value")
+    text = _plan(q)
+    assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in text
+    assert "ReadSchema: struct<order_id:string,order_date:date,payment_value:decimal(28,2)>" in text
+
+    by_date = tempfile.mkdtemp(prefix="pub-") + "/fact_by_date"
+    publish.write_fact_by_date(fact, by_date)
+    p = spark.read.parquet(by_date).where(F.col("order_date") == "2018-05-02").select("order_id")
+    assert "PartitionFilters: [isnotnull(order_date" in _plan(p)
