@@ -214,14 +214,17 @@ def _updates(spark, export_dir: str) -> DataFrame:
 
 
 def feed_event_dedup_from(spark, export_dir: str) -> DataFrame:
+    """The status feed reduced to one row per event (:func:`dedup_events`)."""
     return dedup_events(_updates(spark, export_dir))
 
 
 def status_lead_times_from(spark, export_dir: str) -> DataFrame:
+    """:func:`status_lead_times` over the raw exports in ``export_dir``."""
     return status_lead_times(_updates(spark, export_dir))
 
 
 def landing_lag_profile_from(spark, export_dir: str) -> DataFrame:
+    """:func:`landing_lag_profile` over the raw exports in ``export_dir``."""
     return landing_lag_profile(_updates(spark, export_dir))
 
 
@@ -235,6 +238,7 @@ def order_feed_upsert_from(spark, export_dir: str) -> DataFrame:
 
 
 def export_feed_reconciliation_from(spark, export_dir: str) -> DataFrame:
+    """:func:`export_feed_reconciliation` over the raw exports in ``export_dir``."""
     from lakemart.plans.inputs import Inputs
 
     i = Inputs(spark, export_dir)

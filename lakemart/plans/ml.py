@@ -280,6 +280,7 @@ def monthly_demand_forecast(fact: DataFrame, products: DataFrame, horizon: int =
 
 
 def low_review_classifier_from(spark, export_dir: str) -> DataFrame:
+    """:func:`low_review_classifier` over the raw exports in ``export_dir``."""
     from lakemart.plans.inputs import Inputs
 
     i = Inputs(spark, export_dir)
@@ -287,12 +288,14 @@ def low_review_classifier_from(spark, export_dir: str) -> DataFrame:
 
 
 def review_text_sentiment_from(spark, export_dir: str) -> DataFrame:
+    """:func:`review_text_sentiment` over the raw exports in ``export_dir``."""
     from lakemart.plans.inputs import Inputs
 
     return review_text_sentiment(Inputs(spark, export_dir).clean("order_reviews"))
 
 
 def buyer_kmeans_segments_from(spark, export_dir: str) -> DataFrame:
+    """:func:`buyer_kmeans_segments` over the raw exports in ``export_dir``."""
     from lakemart.plans.inputs import Inputs
 
     i = Inputs(spark, export_dir)
@@ -300,6 +303,7 @@ def buyer_kmeans_segments_from(spark, export_dir: str) -> DataFrame:
 
 
 def monthly_demand_forecast_from(spark, export_dir: str) -> DataFrame:
+    """:func:`monthly_demand_forecast` over the raw exports in ``export_dir``."""
     from lakemart.plans.inputs import Inputs
 
     i = Inputs(spark, export_dir)

@@ -137,11 +137,13 @@ def column_name_report(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_row_report_from(spark, export_dir: str) -> DataFrame:
+    """:func:`duplicate_row_report` over the raw exports in ``export_dir``."""
     ex = Exports(spark, export_dir)
     return duplicate_row_report({t: ex.raw(t, ordered=False) for t in EXPORT_TABLES})
 
 
 def key_duplicate_report_from(spark, export_dir: str) -> DataFrame:
+    """:func:`key_duplicate_report` over the raw exports in ``export_dir``."""
     ex = Exports(spark, export_dir)
     names = {t for t, _ in NATURAL_KEYS}
     raw = {t: ex.raw(t, ordered=False) for t in names}
@@ -158,8 +160,10 @@ def orphan_reference_report_from(spark, export_dir: str) -> DataFrame:
 
 
 def order_timestamp_parse_from(spark, export_dir: str) -> DataFrame:
+    """:func:`order_timestamp_parse` over the raw exports in ``export_dir``."""
     return order_timestamp_parse(Exports(spark, export_dir).raw("order_headers", ordered=False))
 
 
 def clean_order_reviews_from(spark, export_dir: str) -> DataFrame:
+    """The reviews export cleaned the way the Silver layer cleans it."""
     return clean_export("order_reviews", Exports(spark, export_dir).raw("order_reviews", ordered=False))

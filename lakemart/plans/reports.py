@@ -485,107 +485,130 @@ def delivery_distance_by_state(
 
 
 def state_monthly_revenue_from(spark, export_dir: str) -> DataFrame:
+    """:func:`state_monthly_revenue` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return state_monthly_revenue(i.fact(), i.dim_customer())
 
 
 def running_monthly_revenue_from(spark, export_dir: str) -> DataFrame:
+    """:func:`running_monthly_revenue` over the raw exports in ``export_dir``."""
     return running_monthly_revenue(Inputs(spark, export_dir).fact())
 
 
 def basket_size_distribution_from(spark, export_dir: str) -> DataFrame:
+    """:func:`basket_size_distribution` over the raw exports in ``export_dir``."""
     return basket_size_distribution(Inputs(spark, export_dir).fact())
 
 
 def order_status_funnel_from(spark, export_dir: str) -> DataFrame:
+    """:func:`order_status_funnel` over the raw exports in ``export_dir``."""
     return order_status_funnel(Inputs(spark, export_dir).fact())
 
 
 def weekday_hour_orders_from(spark, export_dir: str) -> DataFrame:
+    """:func:`weekday_hour_orders` over the raw exports in ``export_dir``."""
     return weekday_hour_orders(Inputs(spark, export_dir).first_headers())
 
 
 def daily_orders_with_holidays_from(spark, export_dir: str) -> DataFrame:
+    """:func:`daily_orders_with_holidays` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return daily_orders_with_holidays(i.fact(), i.clean("holidays"))
 
 
 def late_rate_by_state_from(spark, export_dir: str) -> DataFrame:
+    """:func:`late_rate_by_state` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return late_rate_by_state(i.fact(), i.dim_customer())
 
 
 def category_review_scores_from(spark, export_dir: str) -> DataFrame:
+    """:func:`category_review_scores` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return category_review_scores(i.fact(), i.dim_product())
 
 
 def payment_type_mix_from(spark, export_dir: str) -> DataFrame:
+    """:func:`payment_type_mix` over the raw exports in ``export_dir``."""
     return payment_type_mix(Inputs(spark, export_dir).clean("order_payments"))
 
 
 def installment_profile_from(spark, export_dir: str) -> DataFrame:
+    """:func:`installment_profile` over the raw exports in ``export_dir``."""
     return installment_profile(Inputs(spark, export_dir).clean("order_payments"))
 
 
 def review_response_hours_from(spark, export_dir: str) -> DataFrame:
+    """:func:`review_response_hours` over the raw exports in ``export_dir``."""
     return review_response_hours(Inputs(spark, export_dir).clean("order_reviews"))
 
 
 def seller_scorecard_from(spark, export_dir: str) -> DataFrame:
+    """:func:`seller_scorecard` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return seller_scorecard(i.clean("order_lines"), i.fact(), i.first_merchants())
 
 
 def top_sellers_from(spark, export_dir: str) -> DataFrame:
+    """:func:`top_sellers` over the raw exports in ``export_dir``."""
     return top_sellers(seller_scorecard_from(spark, export_dir))
 
 
 def seller_monthly_rank_from(spark, export_dir: str) -> DataFrame:
+    """:func:`seller_monthly_rank` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return seller_monthly_rank(i.clean("order_lines"), i.fact())
 
 
 def seller_customer_state_flows_from(spark, export_dir: str) -> DataFrame:
+    """:func:`seller_customer_state_flows` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return seller_customer_state_flows(i.fact(), i.first_merchants(), i.dim_customer())
 
 
 def freight_ratio_by_category_from(spark, export_dir: str) -> DataFrame:
+    """:func:`freight_ratio_by_category` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return freight_ratio_by_category(i.clean("order_lines"), i.first_products())
 
 
 def repeat_buyers_from(spark, export_dir: str) -> DataFrame:
+    """:func:`repeat_buyers` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return repeat_buyers(i.fact(), i.dim_customer())
 
 
 def customer_cohort_retention_from(spark, export_dir: str) -> DataFrame:
+    """:func:`customer_cohort_retention` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return customer_cohort_retention(i.fact(), i.dim_customer())
 
 
 def rfm_scores_from(spark, export_dir: str) -> DataFrame:
+    """:func:`rfm_scores` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return rfm_scores(i.fact(), i.dim_customer())
 
 
 def category_pairs_in_orders_from(spark, export_dir: str) -> DataFrame:
+    """:func:`category_pairs_in_orders` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return category_pairs_in_orders(i.clean("order_lines"), i.first_products())
 
 
 def frequent_category_sets_from(spark, export_dir: str) -> DataFrame:
+    """:func:`frequent_category_sets` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return frequent_category_sets(i.clean("order_lines"), i.first_products())
 
 
 def zip_centroids_from(spark, export_dir: str) -> DataFrame:
+    """:func:`zip_centroids` over the raw exports in ``export_dir``."""
     return zip_centroids(Inputs(spark, export_dir).clean("geo_points"))
 
 
 def delivery_distance_by_state_from(spark, export_dir: str) -> DataFrame:
+    """:func:`delivery_distance_by_state` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return delivery_distance_by_state(i.fact(), i.dim_customer(), i.first_merchants(), zip_centroids(i.clean("geo_points")))
 
@@ -671,16 +694,19 @@ def seller_delivery_performance(lines: DataFrame, first_headers: DataFrame) -> D
 
 
 def seller_delivery_performance_from(spark, export_dir: str) -> DataFrame:
+    """:func:`seller_delivery_performance` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return seller_delivery_performance(i.clean("order_lines"), i.first_headers())
 
 
 def holiday_sales_lift_from(spark, export_dir: str) -> DataFrame:
+    """:func:`holiday_sales_lift` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return holiday_sales_lift(i.fact(), i.clean("holidays"))
 
 
 def seller_shipping_breaches_from(spark, export_dir: str) -> DataFrame:
+    """:func:`seller_shipping_breaches` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return seller_shipping_breaches(i.clean("order_lines"), i.first_headers())
 
@@ -739,9 +765,11 @@ def geo_spelling_variants(geo: DataFrame) -> DataFrame:
 
 
 def product_size_freight_from(spark, export_dir: str) -> DataFrame:
+    """:func:`product_size_freight` over the raw exports in ``export_dir``."""
     i = Inputs(spark, export_dir)
     return product_size_freight(i.clean("order_lines"), i.first_products())
 
 
 def geo_spelling_variants_from(spark, export_dir: str) -> DataFrame:
+    """:func:`geo_spelling_variants` over the raw exports in ``export_dir``."""
     return geo_spelling_variants(Inputs(spark, export_dir).clean("geo_points"))

@@ -210,6 +210,7 @@ def fact_orders_from(spark, export_dir: str) -> DataFrame:
 
 
 def dim_customer_from(spark, export_dir: str) -> DataFrame:
+    """:func:`dim_customer` over the raw exports in ``export_dir``."""
     from lakemart.plans.silver import cleaned
     from lakemart.sources.tables import Exports
 
@@ -217,6 +218,7 @@ def dim_customer_from(spark, export_dir: str) -> DataFrame:
 
 
 def dim_product_from(spark, export_dir: str) -> DataFrame:
+    """:func:`dim_product` over the raw exports in ``export_dir``."""
     from lakemart.plans.silver import cleaned
     from lakemart.sources.tables import Exports
 
@@ -225,6 +227,7 @@ def dim_product_from(spark, export_dir: str) -> DataFrame:
 
 
 def dim_date_from(spark, export_dir: str) -> DataFrame:
+    """:func:`dim_date` over the raw exports in ``export_dir``."""
     from lakemart.plans.silver import cleaned
     from lakemart.sources.tables import Exports
 
@@ -232,6 +235,7 @@ def dim_date_from(spark, export_dir: str) -> DataFrame:
 
 
 def order_payment_rollup_from(spark, export_dir: str) -> DataFrame:
+    """:func:`payment_rollup` over the cleaned payments export in ``export_dir``."""
     from lakemart.plans.silver import cleaned
     from lakemart.sources.tables import Exports
 
@@ -246,6 +250,7 @@ def order_payment_rollup_from(spark, export_dir: str) -> DataFrame:
 
 
 def order_item_rollup_from(spark, export_dir: str) -> DataFrame:
+    """:func:`item_rollup` over the cleaned order lines export in ``export_dir``."""
     from lakemart.plans.silver import cleaned
     from lakemart.sources.tables import Exports
 
@@ -261,6 +266,7 @@ def order_item_rollup_from(spark, export_dir: str) -> DataFrame:
 
 
 def order_review_rollup_from(spark, export_dir: str) -> DataFrame:
+    """:func:`review_rollup` over the cleaned reviews export in ``export_dir``."""
     from lakemart.plans.silver import cleaned
     from lakemart.sources.tables import Exports
 
