@@ -123,3 +123,25 @@ def test_failed_fetch_fails_the_run_and_keeps_gold(spark):
     with pytest.raises(Exception):
         jobs.run_pipeline(spark, src, lake, "20180902_000000", holiday_url=missing, holiday_years=[2018], database="fetch_test")
     assert gold_rows(spark, lake, "fact_orders") == before
+
+
+def test_kpi_views_equal_dataframe_kpis(spark):
+    from lakemart.plans import kpis
+    from lakemart.plans.inputs import Published
+
+    root = tempfile.mkdtemp(prefix="pipe-")
+    src, lake = write_exports(os.path.join(root, "src")), os.path.join(root, "lake")
+    jobs.run_pipeline(spark, src, lake, "20180901_000000", database="kpi_eq")
+    pub = Published(spark, lake)
+    f, c, p = pub.fact(), pub.dim_customer(), pub.dim_product()
+    pairs = {
+        "monthly_revenue": kpis.monthly_revenue(f),
+        "category_revenue": kpis.category_revenue(f, p),
+        "delivery_by_state": kpis.delivery_by_state(f, c),
+        "late_order_rate": kpis.late_order_rate(f),
+        "review_distribution": kpis.review_distribution(f),
+    }
+    for view, df in pairs.items():
+        got = spark.table(f"kpi_eq.{view}")
+        assert got.columns == df.columns, view
+        assert [tuple(r) for r in got.collect()] == [tuple(r) for r in df.collect()], view
