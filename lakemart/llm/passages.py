@@ -3,10 +3,14 @@
 Every run of ``window`` words is an edge of a De Bruijn graph over words. Edges
 met only once can't be part of a repeat, and most are ruled out early: each
 edge is represented by its smallest inner word sequence (its anchor), equal
-edges have equal anchors, and only edges whose anchor occurs twice are compared
-in full. Each repeated edge is joined to its first occurrence, and runs of
-edges that continue at the same place of the same source are compacted into one
-span, given with its source's coordinates.
+edges have equal anchors, and only edges whose anchor occurs twice go on.
+
+Consecutive edges with one anchor form a path without branches, and such paths
+are joined to their first occurrence as a whole. Only where an anchor lies on
+different paths, which is where repeats begin, end or were edited, are the
+single edges of the paths' first occurrences compared. What continues at the
+same place of the same source is compacted into one span, given with its
+source's coordinates.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.llm.storage import saved
 from lakemart.llm.text import Words, slices, span_hashes, word_slices
 
 WINDOW = 20
@@ -46,52 +51,59 @@ def _edges(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return starts, chosen, hashes, anchors
 
 
-def _anchor_table(documents: DataFrame, window: int) -> DataFrame:
-    """``anchor, doc_id, place``: the anchors of all windows, each once."""
+def _marked(words: Words, places: pa.ListArray) -> np.ndarray:
+    """Which words of a slice are at their row's ``places``."""
+    marked = np.zeros(len(words.starts) + 1, bool)
+    marked[places.flatten().to_numpy() + np.repeat(words.first[:-1], np.diff(places.offsets.to_numpy()))] = True
+    return marked
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _path_table(documents: DataFrame, window: int) -> DataFrame:
+    """``path, anchor, doc_id, start, edges, place``: runs of edges with the same anchor, which is at ``place``.
+
+    If the documents have a column ``places``, only edges with their anchor at
+    one of them are given, one in each row.
+    """
+    single = "places" in documents.columns
+    names = ["path", "anchor", "doc_id", "start", "edges", "place"]
+
+    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for words in word_slices(batch.column(1)):
-                _, chosen, _, hashes = _edges(words, window)
-                chosen = np.unique(chosen)
-                row = np.searchsorted(words.first, chosen, "right") - 1
-                yield pa.record_batch(
-                    [
-                        pa.array(hashes[chosen].view(np.int64)),
-                        pa.array(ids[words.row + row]),
-                        pa.array((chosen - words.first[row]).astype(np.int32)),
-                    ],
-                    ["anchor", "doc_id", "place"],
-                )
+                starts, chosen, hashes, anchors = _edges(words, window)
+                if single:
+                    wanted = _marked(words, batch.column(2).slice(words.row, len(words.counts)))[chosen]
+                    starts, chosen = starts[wanted], chosen[wanted]
+                new = np.arange(len(starts)) if single else np.flatnonzero(np.diff(chosen, prepend=-1))
+                count = np.diff(new, append=len(starts))
+                starts, chosen = starts[new], chosen[new]
+                row = np.searchsorted(words.first, starts, "right") - 1
+                begin = words.first[row]
+                columns = [
+                    span_hashes(hashes, starts, starts + count - 1 + window).view(np.int64),
+                    anchors[chosen].view(np.int64),
+                    ids[words.row + row],
+                    (starts - begin).astype(np.int32),
+                    count.astype(np.int32),
+                    (chosen - begin).astype(np.int32),
+                ]
+                yield pa.record_batch([pa.array(c) for c in columns], names)
 
-    return documents.select("doc_id", "text").mapInArrow(anchors, "anchor long, doc_id long, place int")
+    schema = "path long, anchor long, doc_id long, start int, edges int, place int"
+    return documents.select("doc_id", "text", *["places"][:single]).mapInArrow(paths, schema)
 
 
-def _edge_table(documents: DataFrame, window: int) -> DataFrame:
-    """``edge, doc_id, start``: the windows whose anchor is at one of the row's ``places``."""
+def _texts(documents: DataFrame) -> DataFrame:
+    # the same columns and filter wherever texts are joined, so that they are shuffled once
+    return documents.select("doc_id", "text").where("doc_id is not null")
 
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, places = batch.column(0).to_numpy(), batch.column(2)
-            for words in word_slices(batch.column(1)):
-                starts, chosen, hashes, _ = _edges(words, window)
-                own = places.slice(words.row, len(words.counts))
-                wanted = np.zeros(len(hashes) + 1, bool)
-                lengths = np.diff(own.offsets.to_numpy())
-                wanted[own.flatten().to_numpy() + np.repeat(words.first[:-1], lengths)] = True
-                starts = starts[wanted[chosen]]
-                row = np.searchsorted(words.first, starts, "right") - 1
-                yield pa.record_batch(
-                    [
-                        pa.array(span_hashes(hashes, starts, starts + window).view(np.int64)),
-                        pa.array(ids[words.row + row]),
-                        pa.array((starts - words.first[row]).astype(np.int32)),
-                    ],
-                    ["edge", "doc_id", "start"],
-                )
 
-    return documents.select("doc_id", "text", "places").mapInArrow(edges, "edge long, doc_id long, start int")
+def _joined_to_first(paths: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Later occurrences of paths with the coordinates of the first."""
+    source = firsts.where("n > 1").select("path", F.col("first.doc_id").alias("source_doc_id"), F.col("first.start").alias("source_start"))
+    later = paths.select("path", "doc_id", "start", "edges").join(source, "path")
+    return later.where("doc_id != source_doc_id or start != source_start").drop("path")
 
 
 def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -99,34 +111,36 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A span covers word windows that all occur earlier too (in a document with
     a smaller id, or before in the same one), continuing at the same place of
-    the same first occurrence. Places count words; ``end`` is exclusive. Texts
-    without ``window`` words have none. ``doc_id`` must be unique.
+    the same source. Places count words; ``end`` is exclusive. Texts without
+    ``window`` words have none. ``doc_id`` must be unique.
     """
-    texts = documents.select("doc_id", "text")
-    anchors = _anchor_table(texts, window)
-    common = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    places = anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    edges = _edge_table(texts.join(places, "doc_id"), window)
-    firsts = (
-        edges.groupBy("edge")
-        .agg(F.min(F.struct("doc_id", "start")).alias("source"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("edge", F.col("source.doc_id").alias("source_doc_id"), F.col("source.start").alias("source_start"))
-    )
-    repeats = edges.join(firsts, "edge").where("doc_id != source_doc_id or start != source_start")
+    texts = _texts(documents)
+    every = _path_table(texts, window)
+    common = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    paths = saved(every.join(common, "anchor"), "paths")
+
+    first = F.min(F.struct("doc_id", "start", "place")).alias("first")
+    firsts = saved(paths.groupBy("path", "anchor").agg(first, F.count(F.lit(1)).alias("n")), "first-paths")
+    branching = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("paths")).where("paths > 1")
+    unsure = firsts.join(branching, "anchor").groupBy(F.col("first.doc_id").alias("doc_id"))
+    edges = _path_table(texts.join(unsure.agg(F.collect_list("first.place").alias("places")), "doc_id"), window)
+    first_edges = edges.groupBy("path").agg(first, F.count(F.lit(1)).alias("n"))
+    repeats = _joined_to_first(paths, firsts).unionByName(_joined_to_first(edges, first_edges))
+
     along = Window.partitionBy("doc_id").orderBy("start")
+    before = F.lag("edges").over(along)
     continues = (
-        (F.lag("start").over(along) == F.col("start") - 1)
+        (F.lag("start").over(along) + before == F.col("start"))
         & (F.lag("source_doc_id").over(along) == F.col("source_doc_id"))
-        & (F.lag("source_start").over(along) == F.col("source_start") - 1)
+        & (F.lag("source_start").over(along) + before == F.col("source_start"))
     )
-    paths = repeats.withColumn("new", F.when(continues, 0).otherwise(1)).withColumn("path", F.sum("new").over(along))
-    return paths.groupBy("doc_id", "path").agg(
+    spans = repeats.withColumn("new", F.when(continues, 0).otherwise(1)).withColumn("span", F.sum("new").over(along))
+    return spans.groupBy("doc_id", "span").agg(
         F.min("start").alias("start"),
-        (F.max("start") + window).alias("end"),
+        (F.max(F.col("start") + F.col("edges")) + (window - 1)).alias("end"),
         F.min("source_doc_id").alias("source_doc_id"),
         F.min("source_start").alias("source_start"),
-    ).drop("path")
+    ).drop("span")
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, text_if_whole: bool = False) -> DataFrame:
@@ -160,7 +174,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, text_if
                 ids = batch.column(0).slice(row, len(kept))
                 yield pa.record_batch([ids, pa.array(totals), pa.array(removed), pa.array(kept)], names)
 
-    joined = documents.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    joined = _texts(documents).join(spans, "doc_id", "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
