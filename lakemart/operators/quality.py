@@ -17,10 +17,11 @@ REPORT_SCHEMA = "check string, table_name string, column_name string, violations
 
 
 class QualityGateError(RuntimeError):
-    """Raised by :func:`enforce` when at least one check failed."""
+    """Raised by :func:`enforce` when at least one check failed; ``report`` has every check's row."""
 
-    def __init__(self, failed: list[tuple]):
-        self.failed = failed
+    def __init__(self, report: list[tuple]):
+        self.report = report
+        self.failed = failed = [r for r in report if not r[4]]
         super().__init__("quality gate failed: " + "; ".join(f"{r[0]} {r[1]}.{r[2] or '*'}={r[3]}" for r in failed))
 
 
@@ -99,7 +100,6 @@ def report_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def enforce(rows: list[tuple]) -> list[tuple]:
     """Return the report if every check passed; otherwise raise :class:`QualityGateError`."""
-    failed = [r for r in rows if not r[4]]
-    if failed:
-        raise QualityGateError(failed)
+    if not all(r[4] for r in rows):
+        raise QualityGateError(rows)
     return rows

@@ -11,35 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is ever shipped whole to every task.
-BROADCAST_ROW_LIMIT = 100_000
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Only reads ``max_rows + 1`` rows, so the check stays cheap even when the
-    answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame | None, key: str, check_rows: int | None = None) -> DataFrame:
+def lookup_join(df: DataFrame, lookup: DataFrame | None, key: str) -> DataFrame:
     """Left-join a lookup on ``key``, NULL matching NULL; fan-out is kept.
 
-    By default no hint is given: adaptive execution measures the lookup's
-    actual size when its stage finishes and broadcasts it only if it is under
-    the broadcast threshold, otherwise the join stays a shuffle join. With
-    ``check_rows`` the lookup is counted first (one extra job) and hinted for
-    broadcast when it has at most that many rows. Without a lookup ``df`` is
-    returned unchanged.
+    Adaptive execution measures the lookup when its stage finishes and
+    broadcasts it only if it is under the broadcast threshold. Without a
+    lookup ``df`` is returned unchanged.
     """
     if lookup is None or key not in lookup.columns:
         return df
     extra = [c for c in lookup.columns if c != key]
     right = lookup.select(F.col(key).alias("_lk"), *extra)
-    if check_rows is not None and fits_broadcast(right, check_rows):
-        right = F.broadcast(right)
     joined = df.join(right, df[key].eqNullSafe(right["_lk"]), "left")
     return joined.drop("_lk")
 

@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.session import work_root
 from lakemart.sources import lake as L
 from lakemart.sources.csv import read_csv_text
 from lakemart.sources.rest import read_json_api
@@ -66,13 +67,22 @@ def ingest_directory(spark: SparkSession, source_dir: str, lake: str, run_ts: st
 
 
 def ingest_holidays(spark: SparkSession, url_template: str, years: list[int], lake: str, run_ts: str, timeout: float = 30) -> None:
-    """Fetch each year's holidays and replace that year's extract only."""
+    """Fetch each year's holidays and replace that year's extract only.
+
+    Everything is fetched and checked before anything is replaced. An empty
+    list empties its year; a record without a date fails the job.
+    """
     recs = read_json_api(spark, url_template, [str(y) for y in years], HOLIDAY_RECORD_SCHEMA, timeout=timeout)
+    dated = F.when(F.col("date").isNotNull(), F.col("date")).otherwise(F.raise_error(F.concat(F.lit("holiday without a date from "), "url")))
+    work_root(spark)
+    recs = recs.withColumn("date", dated).checkpoint()
     out = with_lineage(
         recs.withColumnRenamed("url", "_api_url").withColumn("year", F.col("param").cast("int")).drop("param"),
         run_ts,
     )
-    L.write_keyed(out, bronze_dir(lake, "holidays"), "year")
+    for year in years:
+        extract = out.where(F.col("year") == year).drop("year")
+        extract.write.mode("overwrite").parquet(f"{bronze_dir(lake, 'holidays')}/year={year}")
 
 
 def holiday_year_counts(spark: SparkSession, lake: str) -> DataFrame:

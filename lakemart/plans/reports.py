@@ -171,7 +171,7 @@ def review_response_hours(reviews: DataFrame) -> DataFrame:
     micros = elapsed_micros("review_creation_date", "review_answer_timestamp")
     r = reviews.where(F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull())
     agg = r.groupBy("review_score").agg(
-        F.count(F.lit(1)).alias("review_count"), F.sum(micros).alias("_sum"), F.max(micros).alias("_max")
+        F.count(F.lit(1)).alias("review_count"), F.sum(micros.cast("decimal(20,0)")).alias("_sum"), F.max(micros).alias("_max")
     )
     hour = F.lit(3_600_000_000.0)
     return agg.select(
@@ -401,10 +401,11 @@ def frequent_category_sets(lines: DataFrame, products: DataFrame, min_share: flo
 
     baskets = order_categories(lines, products).select("items").persist(StorageLevel.MEMORY_AND_DISK)
     n = baskets.count()
-    if n == 0:
+    threshold = max(min_baskets, math.ceil(min_share * n - 1e-9))
+    if threshold > n:
+        baskets.unpersist()
         schema = "items array<string>, size int, support_count bigint, support double"
         return baskets.sparkSession.createDataFrame([], schema)
-    threshold = max(min_baskets, math.ceil(min_share * n - 1e-9))
     # FP-growth keeps sets with count >= ceil(minSupport * n); aim between
     # threshold-1 and threshold so float rounding cannot shift the cut.
     model = FPGrowth(itemsCol="items", minSupport=(threshold - 0.5) / n, minConfidence=1.0).fit(baskets)

@@ -46,9 +46,9 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint dir.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
-    when neither is set, as in a local test, a fresh local folder is created
-    and registered as the checkpoint dir.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). When
+    neither is set, a local master gets a fresh local folder; on a cluster,
+    where executors don't see each other's disks, that is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -58,6 +58,8 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="lakemart-work-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")

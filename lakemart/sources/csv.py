@@ -16,29 +16,8 @@ from pyspark.sql.types import StringType
 
 from lakemart.sources.tables import ROW_ORD
 
-# Field values read as missing: the empty field and the usual NA spellings
-# (the default missing-value tokens of common dataframe CSV readers).
-NULL_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
+# Field values read as missing: the empty field and the usual spellings of NA.
+NULL_TOKENS = ("", "#N/A", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 INTEGER_PATTERN = r"^[+-]?\d+\z"
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
@@ -82,7 +61,7 @@ def infer_types(df: DataFrame) -> DataFrame:
 
     One aggregation counts, per column, the non-NULL values that are not
     integers and not numbers; columns with no such value are cast. All-NULL
-    columns stay text.
+    columns stay text, and so do columns with whole numbers beyond 64 bits.
     """
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name != ROW_ORD]
     if not text_cols:
@@ -93,12 +72,13 @@ def infer_types(df: DataFrame) -> DataFrame:
         aggs += [
             F.count(v).alias(f"n{i}"),
             F.count_if(v.isNotNull() & ~v.rlike(INTEGER_PATTERN)).alias(f"i{i}"),
+            F.count_if(v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNull()).alias(f"w{i}"),
             F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_PATTERN)).alias(f"d{i}"),
         ]
     stats = df.agg(*aggs).first()
     casts = {}
     for i, c in enumerate(text_cols):
-        if stats[f"n{i}"] == 0:
+        if stats[f"n{i}"] == 0 or stats[f"w{i}"] > 0:
             continue
         if stats[f"i{i}"] == 0:
             casts[c] = "bigint"

@@ -85,11 +85,11 @@ def read_json_api(
         .option("timeout", str(timeout))
         .load()
     )
-    parsed = raw.select("param", "url", F.from_json("body", f"array<struct<{record_schema}>>").alias("_recs"))
+    parsed = raw.select("param", "url", F.from_json("body", f"array<struct<{record_schema}>>").alias("_recs"), F.ltrim("body").startswith("[").alias("_array"))
     checked = parsed.select(
         "param",
         "url",
-        F.when(F.col("_recs").isNotNull(), F.col("_recs")).otherwise(
+        F.when(F.col("_recs").isNotNull() & F.col("_array"), F.col("_recs")).otherwise(
             F.raise_error(F.concat(F.lit("unreadable JSON answer from "), F.col("url")))
         ).alias("_recs"),
     )

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.plans.feed import CLOSING_STEPS, FeedStore, normalize_status
+from lakemart.sources import lake as L
 from lakemart.sources.lake import KeyedDeltaTable
 
 FEED_SCHEMA = (
@@ -157,10 +158,9 @@ def stream_watermarked_hourly_counts(
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:08d}")
 
     run_until_caught_up(result, checkpoint, append, mode="append")
-    try:
-        return spark.read.parquet(out_dir).drop("batch")
-    except Exception:
+    if not L.exists(spark, out_dir):
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, order_count bigint")
+    return spark.read.parquet(out_dir).drop("batch")
 
 
 def stream_late_delivery_alerts(
