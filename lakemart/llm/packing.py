@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.storage import saved
 from lakemart.llm.text import slices
-from lakemart.llm.tokens import WordTokenizer, read_tokenizer
+from lakemart.llm.tokens import read_tokenizer, word_tokenizer
 
 SEQUENCE = 2048
 BLOCK_PIECES = 20_000
@@ -37,7 +37,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int = SEQUENCE, e
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokenizer(tokenizer)
+        tokens = word_tokenizer(tokenizer)
         for batch in batches:
             for row, data, bounds in slices(batch.column(1)):
                 raw = data.tobytes()

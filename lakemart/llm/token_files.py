@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.llm.text import slices
-from lakemart.llm.tokens import WordTokenizer, read_tokenizer
+from lakemart.llm.tokens import read_tokenizer, word_tokenizer
 from lakemart.session import scratch_dir
 
 SAMPLE = 512
@@ -83,7 +83,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = WordTokenizer(tokenizer), end_id.to_bytes(4, "little")
+        tokens, end = word_tokenizer(tokenizer), end_id.to_bytes(4, "little")
         for batch in batches:
             for row, data, bounds in slices(batch.column(1)):
                 raw = data.tobytes()

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, encoding each distinct word once per task.
+"""Token ids of whole texts, encoding most distinct words once per worker.
 
 The tokenizer's own library encodes; nothing it does reaches across ASCII white
 space (checked by the tests), so a text's ids are those of its words in a row.
@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-MOST_WORDS = 1_000_000  # words remembered at a time in one task
+MOST_WORDS = 400_000  # words remembered by a worker; the first ones met are the frequent ones
 
 
 class WordTokenizer:
@@ -30,15 +31,18 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text, without special tokens."""
-        if len(self._ids) > MOST_WORDS:
-            self._ids.clear()
         # lower case is what the tokenizer makes of A-Z, except in a special token's own string
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         new = set().union(*split).difference(self._ids)
         ends = {w for w in new if w[-1] in b".," and w[-2:-1].isalnum()}
-        self._learn(list((new - ends | {w[:-1] for w in ends} | {b".", b","}).difference(self._ids)))
+        whole = (new - ends | {w[:-1] for w in ends} | {b".", b","}).difference(self._ids)
+        self._learn(list(whole))
         self._ids.update((w, self._ids[w[:-1]] + self._ids[w[-1:]]) for w in ends)
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
+        packed = [b"".join(map(self._ids.__getitem__, words)) for words in split]
+        if len(self._ids) > MOST_WORDS:
+            for word in new | whole:
+                del self._ids[word]
+        return packed
 
     def _learn(self, words: list[bytes]) -> None:
         # a word of small ASCII letters alone reaches the tokenizer's model as it is
@@ -52,6 +56,12 @@ class WordTokenizer:
             self._ids.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, encoded))
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The worker's own tokenizer, which keeps its words from task to task."""
+    return WordTokenizer(definition)
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """The content of a ``tokenizers`` file, by default the word-level BPE in the folder that ``TOKENIZER_DIR`` names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
