@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from lakemart.sources.lake import write_keyed
 
 
-def write_fact_by_date(fact: DataFrame, path: str, files_per_date: int = 4) -> None:
+def write_fact_by_date(fact: DataFrame, path: str) -> None:
     """Write the fact partitioned by ``order_date``; only dates present are replaced.
 
     Orders without a date land in Spark's default NULL partition. Rows are
-    clustered by (date, hash of order id modulo ``files_per_date``) before the
-    write: each task writes few directories, and no single date (nor the NULL
-    date, however large) is written by one task.
+    rebalanced by date before the write: small dates share a task, and
+    adaptive execution splits a large one (or a large NULL date) over as many
+    tasks as its size needs.
     """
-    salt = F.pmod(F.xxhash64("order_id"), F.lit(files_per_date))
-    write_keyed(fact.repartition(F.col("order_date"), salt), path, "order_date")
+    write_keyed(fact.hint("rebalance", F.col("order_date")), path, "order_date")
 
 
 def partition_counts(spark: SparkSession, path: str) -> DataFrame:
