@@ -15,7 +15,7 @@ from lakemart.functions.aggregates import count_true
 from lakemart.functions.temporal import MICROS_PER_DAY, elapsed_hours, elapsed_micros
 from lakemart.functions.text import trim_unicode
 from lakemart.operators.clean import dedup_by_key
-from lakemart.sources.lake import KeyedDeltaTable, is_complete, list_dirs
+from lakemart.sources.lake import KeyedDeltaTable, is_complete, list_dirs, matching
 
 # Steps of an order's life, in order; used to break ties on equal status_ts.
 STATUS_STEPS = ("created", "approved", "invoiced", "shipped", "delivered", "canceled", "unavailable")
@@ -105,12 +105,10 @@ class FeedStore:
     def _batch_path(self, n: int) -> str:
         return f"{self.root}/events/batch={n:08d}"
 
-    def events(self, upto: int | None = None) -> DataFrame | None:
-        """Stored events, one per ``event_id`` (its earliest-landed copy)."""
+    def _stored(self, upto: int | None = None) -> DataFrame | None:
+        """Stored copies of events; an event has several if an earlier-landed copy came in later."""
         paths = [self._batch_path(n) for n in self._batches() if upto is None or n <= upto]
-        if not paths:
-            return None
-        return dedup_events(self.spark.read.parquet(*paths))
+        return self.spark.read.parquet(*paths) if paths else None
 
     def _catch_up(self) -> None:
         done = self.state.last_seq()
@@ -119,43 +117,54 @@ class FeedStore:
             return
         last = pending[-1]
         fresh = self.spark.read.parquet(*[self._batch_path(n) for n in pending])
-        earlier = [self._batch_path(n) for n in self._batches() if n <= done]
-        # orders of the fresh events, and of stored copies a fresh copy replaces
-        touched = fresh.select("order_id")
-        if earlier:
-            replaced = self.spark.read.parquet(*earlier).join(fresh.select("event_id"), "event_id", "left_semi")
-            touched = touched.unionByName(replaced.select("order_id"))
-        touched = touched.distinct()
-        recomputed = current_status(self.events(upto=last).join(touched, "order_id", "left_semi"))
-        gone = touched.join(recomputed.select("order_id"), "order_id", "left_anti")
+        stored = self._stored(upto=last)
+        # orders of the fresh events, and of stored copies that a fresh copy replaces
+        touched = matching(stored, fresh, ["event_id"]).select("order_id").distinct().persist()
+        # every copy of these orders' events, wherever it is, decides which copy landed first
+        copies = matching(stored, matching(stored, touched, ["order_id"]), ["event_id"])
+        recomputed = current_status(matching(dedup_events(copies), touched, ["order_id"]))
+        gone = matching(touched, recomputed, ["order_id"], "left_anti")
         self.state.write_delta(recomputed, deleted_keys=gone, seq=last)
+        touched.unpersist()
 
     def merge(self, landing: DataFrame) -> int:
-        """Merge one landing of feed rows; returns the number of new events."""
+        """Merge one landing of feed rows; returns the number of new events.
+
+        The stored events are only probed with the landing's ids: what is
+        shuffled and sorted belongs to the events and orders it touches.
+        """
         self._catch_up()
         new = dedup_events(landing)
-        known = self.events()
-        if known is not None:
-            # stored copies of this landing's events: the history is probed with
-            # the landing's ids (broadcast when measured small), not shuffled.
-            # A copy is kept unless an equal-or-earlier-landed copy is stored.
-            seen = known.select("event_id", F.col("landed_ts").alias("_stored_ts")).join(
-                new.select("event_id"), "event_id", "left_semi"
+        stored = self._stored()
+        if stored is not None:
+            # a copy is kept unless an equal-or-earlier-landed copy is stored
+            seen = matching(stored, landing, ["event_id"]).groupBy(F.col("event_id").alias("_seen_id")).agg(
+                F.min("landed_ts").alias("_seen_ts"), F.lit(True).alias("_seen")
             )
             new = (
-                new.join(seen, "event_id", "left")
-                .where(F.col("_stored_ts").isNull() | (F.col("landed_ts") < F.col("_stored_ts")))
+                new.join(seen, F.col("event_id").eqNullSafe(F.col("_seen_id")), "left")
+                .where(F.col("_seen").isNull() | (F.col("landed_ts") < F.col("_seen_ts")))
                 .select(*FEED_COLUMNS)
             )
+        new = new.persist()
         count = new.count()
-        if count == 0:
-            return 0
-        batches = self._batches()
-        nxt = (batches[-1] if batches else 0) + 1
-        new.write.mode("overwrite").parquet(self._batch_path(nxt))
-        self._catch_up()
+        if count:
+            batches = self._batches()
+            new.write.mode("overwrite").parquet(self._batch_path((batches[-1] if batches else 0) + 1))
+            self._catch_up()
+        new.unpersist()
         return count
 
+    def merge_in_order(self, updates: DataFrame, landings: int = 4) -> int:
+        """Merge a backlog as ``landings`` parts of about equal size, the earliest landed first."""
+        shares = [i / landings for i in range(1, landings)]
+        cuts = updates.agg(F.percentile_approx("landed_ts", shares).alias("cuts")).first()["cuts"] if shares else None
+        if not cuts:
+            return self.merge(updates)
+        bounds = [F.lit(c.isoformat(sep=" ")).cast("timestamp_ntz") for c in sorted(set(cuts))]
+        landing = F.size(F.filter(F.array(*bounds), lambda cut: cut < F.col("landed_ts")))
+        return sum(self.merge(updates.where(landing == i)) for i in range(len(bounds) + 1))
+
     def read(self) -> DataFrame:
         df = self.state.read()
         if df is None:
@@ -229,11 +238,11 @@ def landing_lag_profile_from(spark, export_dir: str) -> DataFrame:
 
 
 def order_feed_upsert_from(spark, export_dir: str) -> DataFrame:
-    """Merge the whole feed export, as one landing, into a fresh persistent store."""
+    """Merge the feed export into a fresh persistent store, landing by landing in order of arrival."""
     from lakemart.session import scratch_dir
 
     store = FeedStore(spark, scratch_dir(spark, "order-feed"))
-    store.merge(_updates(spark, export_dir))
+    store.merge_in_order(_updates(spark, export_dir))
     return store.read()
 
 

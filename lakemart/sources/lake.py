@@ -15,6 +15,8 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,9 +82,12 @@ def write_snapshot(df: DataFrame, table_dir: str, run_ts: str) -> str:
     """Write ``df`` as the snapshot of run ``run_ts``; earlier snapshots stay.
 
     Each run writes its own directory, so an empty frame still leaves a
-    complete (empty) snapshot rather than silently serving an older one.
+    complete (empty) snapshot rather than silently serving an older one. A
+    finished snapshot is never replaced: a second run with its stamp fails.
     """
     path = snapshot_path(table_dir, run_ts)
+    if is_complete(df.sparkSession, path):
+        raise FileExistsError(f"{path} is already a complete snapshot")
     df.write.mode("overwrite").parquet(path)
     return path
 
@@ -210,6 +215,13 @@ SEQ_COL = "_delta_seq"
 DELETED_COL = "_deleted"
 
 
+def matching(rows: DataFrame, keys: DataFrame, columns: list[str], how: str = "left_semi") -> DataFrame:
+    """``rows`` whose ``columns`` occur in ``keys``, NULL matching NULL; ``left_anti`` gives the others."""
+    wanted = keys.select(*[F.col(c).alias(f"_key_{c}") for c in columns])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in columns])
+    return rows.join(wanted, same, how)
+
+
 class KeyedDeltaTable:
     """A table keyed by ``key`` maintained by appending changed rows.
 
@@ -262,23 +274,29 @@ class KeyedDeltaTable:
         b = self._numbers(BASE_PREFIX)
         return b[-1] if b else None
 
-    def _with_history(self) -> DataFrame | None:
-        base = self._latest_base()
-        paths = [self._path(BASE_PREFIX, base)] if base is not None else []
-        paths += [self._path(DELTA_PREFIX, n) for n in self._numbers(DELTA_PREFIX) if base is None or n > base]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
+    def changes(self, n: int) -> DataFrame:
+        """The rows that delta ``n`` wrote, without its deletions."""
+        df = self.spark.read.parquet(self._path(DELTA_PREFIX, n))
+        return df.where(~F.col(DELETED_COL)).drop(DELETED_COL, SEQ_COL)
 
-    def read(self) -> DataFrame | None:
-        """The newest row of every live key."""
+    def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame | None:
+        """The newest row of every live key.
+
+        With ``keys`` only their rows are looked up, so the rest of the table is
+        scanned but neither shuffled nor sorted. ``before`` leaves out that
+        delta and later ones, for a writer about to replace it.
+        """
         from lakemart.operators.clean import dedup_by_key
 
-        df = self._with_history()
-        if df is None:
-            return None
         base = self._latest_base()
-        deltas = [n for n in self._numbers(DELTA_PREFIX) if base is None or n > base]
+        deltas = [n for n in self._numbers(DELTA_PREFIX) if (base is None or n > base) and (before is None or n < before)]
+        paths = [self._path(BASE_PREFIX, base)] if base is not None else []
+        paths += [self._path(DELTA_PREFIX, n) for n in deltas]
+        if not paths:
+            return None
+        df = self.spark.read.parquet(*paths)
+        if keys is not None:
+            df = matching(df, keys, self.key)
         if base is not None and not deltas:
             latest = df
         else:

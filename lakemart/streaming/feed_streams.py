@@ -53,15 +53,6 @@ def run_until_caught_up(df: DataFrame, checkpoint: str, on_batch: Callable[[Data
         raise q.exception()
 
 
-def _overwrite_into(path: str) -> Callable[[DataFrame, int], None]:
-    """Sink for complete-mode results: each batch replaces the result table."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def _upsert_into(spark: SparkSession, root: str, key: list[str]) -> Callable[[DataFrame, int], None]:
     """Sink for update-mode results: each batch appends the new rows of its keys.
 
@@ -76,6 +67,27 @@ def _upsert_into(spark: SparkSession, root: str, key: list[str]) -> Callable[[Da
     return write
 
 
+def _merge_into(
+    spark: SparkSession, root: str, summarise: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """Sink that keeps one summary row per order in a keyed table, without streaming state.
+
+    ``summarise`` turns a batch of events into rows per order; ``combine``
+    merges rows of one order, and must give the same however often a row takes
+    part, so that a replayed batch changes nothing. A batch reads and writes
+    the summaries of its own orders only.
+    """
+    table = KeyedDeltaTable(spark, root, ["order_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = summarise(batch).persist()
+        known = table.read(keys=rows, before=batch_id + 1)
+        table.write_delta(rows if known is None else combine(rows.unionByName(known)), seq=batch_id + 1)
+        rows.unpersist()
+
+    return write
+
+
 def utc_instant(ntz: Column) -> Column:
     """A zone-less wall-clock time as the UTC instant with the same digits."""
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), ntz))
@@ -103,7 +115,10 @@ def stream_order_feed_upsert(spark: SparkSession, landing_dir: str, store_root:
 
 
 def stream_purchase_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Distinct created orders per purchase hour; late events update earlier hours."""
+    """Distinct created orders per purchase hour; late events update earlier hours.
+
+    ``out_dir`` holds a :class:`KeyedDeltaTable`: a batch writes only the hours it changed.
+    """
     s = read_feed_stream(spark, landing_dir, files_per_batch)
     created = s.where(normalize_status("order_status") == "created").select(
         F.window("status_ts", "1 hour").alias("w"), "order_id"
@@ -112,8 +127,11 @@ def stream_purchase_counts(spark: SparkSession, landing_dir: str, out_dir: str,
     result = counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "order_count"
     )
-    run_until_caught_up(result, checkpoint, _overwrite_into(out_dir), mode="complete")
-    return spark.read.parquet(out_dir)
+    run_until_caught_up(result, checkpoint, _upsert_into(spark, out_dir, ["window_start"]), mode="update")
+    counted = KeyedDeltaTable(spark, out_dir, ["window_start"]).read()
+    if counted is None:
+        return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, order_count bigint")
+    return counted
 
 
 def stream_seller_daily_shipments(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
@@ -130,8 +148,11 @@ def stream_seller_daily_shipments(spark: SparkSession, landing_dir: str, out_dir
     counts = shipped.dropDuplicates(["seller_id", "ship_date", "order_id"]).groupBy("seller_id", "ship_date").agg(
         F.count(F.lit(1)).alias("shipped_orders")
     )
-    run_until_caught_up(counts, checkpoint, _overwrite_into(out_dir), mode="complete")
-    return spark.read.parquet(out_dir)
+    run_until_caught_up(counts, checkpoint, _upsert_into(spark, out_dir, ["seller_id", "ship_date"]), mode="update")
+    counted = KeyedDeltaTable(spark, out_dir, ["seller_id", "ship_date"]).read()
+    if counted is None:
+        return spark.createDataFrame([], "seller_id string, ship_date date, shipped_orders bigint")
+    return counted
 
 
 def stream_watermarked_hourly_counts(
@@ -140,7 +161,8 @@ def stream_watermarked_hourly_counts(
     """Created orders per hour; events later than the watermark are dropped.
 
     Each hour is emitted once, when the watermark passes its end, and its
-    state is then released. Repeats are removed within the watermark.
+    state is then released; the last open hours stay in state until later
+    events arrive. Repeats are removed within the watermark.
     """
     s = read_feed_stream(spark, landing_dir, files_per_batch)
     created = (
@@ -166,25 +188,34 @@ def stream_watermarked_hourly_counts(
 def stream_late_delivery_alerts(
     spark: SparkSession, landing_dir: str, first_headers: DataFrame, state_root: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One alert per order delivered after its estimate.
+    """One alert per order delivered after its estimate, each returned by one run only.
 
-    The earliest delivered event per order is kept in streaming state and
-    written by order id; alerts are that table joined with the order export.
-    A re-sent delivery event changes nothing, and a delivery that turns out
-    earlier replaces the stored one.
+    Every order's earliest delivery is kept under ``state_root``. Once all that
+    has landed is read, late orders without an alert so far are added to the
+    alerts kept beside it and returned. So a run after a restart gives new
+    alerts only, and a delivery event sent again changes nothing.
     """
-    s = read_feed_stream(spark, landing_dir, files_per_batch)
-    delivered = s.where(normalize_status("order_status") == "delivered")
-    earliest = delivered.groupBy("order_id").agg(F.min(F.struct("status_ts", "seller_id")).alias("d")).select(
-        "order_id", F.col("d.status_ts").alias("delivered_ts"), F.col("d.seller_id").alias("seller_id")
-    )
-    run_until_caught_up(earliest, checkpoint, _upsert_into(spark, state_root, ["order_id"]), mode="update")
-    state = KeyedDeltaTable(spark, state_root, ["order_id"]).read()
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        least = rows.groupBy("order_id").agg(F.min(F.struct("delivered_ts", "seller_id")).alias("d"))
+        return least.select("order_id", "d.delivered_ts", "d.seller_id")
+
+    def deliveries(events: DataFrame) -> DataFrame:
+        delivered = events.where(normalize_status("order_status") == "delivered")
+        return earliest(delivered.select("order_id", F.col("status_ts").alias("delivered_ts"), "seller_id"))
+
+    kept, raised = f"{state_root}/deliveries", KeyedDeltaTable(spark, f"{state_root}/alerts", ["order_id"])
+    feed = read_feed_stream(spark, landing_dir, files_per_batch)
+    run_until_caught_up(feed, checkpoint, _merge_into(spark, kept, deliveries, earliest), mode="append")
+    state = KeyedDeltaTable(spark, kept, ["order_id"]).read()
     if state is None:
         return spark.createDataFrame(
             [], "order_id string, seller_id string, delivered_ts timestamp_ntz, estimated_ts timestamp_ntz, hours_late double"
         )
-    return late_delivery_alerts(state, first_headers)
+    alerts, before = late_delivery_alerts(state, first_headers), raised.read()
+    if before is not None:
+        alerts = L.matching(alerts, before, ["order_id"], "left_anti")
+    return raised.changes(raised.write_delta(alerts))
 
 
 def late_delivery_alerts(deliveries: DataFrame, first_headers: DataFrame) -> DataFrame:
@@ -205,18 +236,29 @@ def stream_stalled_orders(
 ) -> DataFrame:
     """Orders approved but not shipped, delivered or cancelled within ``days`` days.
 
-    Per order the streaming state holds the first approval, the first
-    closing event and the latest event time; they are written by order id
-    and judged against the latest event time of the whole feed.
+    Per order a keyed table holds the first approval, the first closing event
+    and the latest event time. Every batch is merged into it, so late events
+    count; orders are judged against the latest event time of the whole feed.
     """
-    s = read_feed_stream(spark, landing_dir, files_per_batch)
     st = normalize_status("order_status")
-    per_order = s.groupBy("order_id").agg(
-        F.min(F.when(st == "approved", F.col("status_ts"))).alias("approved_ts"),
-        F.min(F.when(st.isin(*CLOSING_STEPS), F.col("status_ts"))).alias("closed_ts"),
-        F.max("status_ts").alias("last_ts"),
-    )
-    run_until_caught_up(per_order, checkpoint, _upsert_into(spark, state_root, ["order_id"]), mode="update")
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id").agg(
+            F.min("approved_ts").alias("approved_ts"), F.min("closed_ts").alias("closed_ts"), F.max("last_ts").alias("last_ts")
+        )
+
+    def summarise(events: DataFrame) -> DataFrame:
+        return combine(
+            events.select(
+                "order_id",
+                F.when(st == "approved", F.col("status_ts")).alias("approved_ts"),
+                F.when(st.isin(*CLOSING_STEPS), F.col("status_ts")).alias("closed_ts"),
+                F.col("status_ts").alias("last_ts"),
+            )
+        )
+
+    feed = read_feed_stream(spark, landing_dir, files_per_batch)
+    run_until_caught_up(feed, checkpoint, _merge_into(spark, state_root, summarise, combine), mode="append")
     state = KeyedDeltaTable(spark, state_root, ["order_id"]).read()
     if state is None:
         return spark.createDataFrame([], "order_id string, approved_ts timestamp_ntz, deadline_ts timestamp_ntz")

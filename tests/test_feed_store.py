@@ -12,6 +12,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lakemart.plans.feed import FeedStore, order_feed_current
+from lakemart.sources.lake import KeyedDeltaTable
 from lakemart.streaming import feed_streams as S
 
 T = dt.datetime
@@ -131,3 +132,55 @@ def test_earlier_landed_copy_wins_in_any_merge_order(spark):
     assert _rows(store.read()) == one_shot
     assert store.read().first()["order_status"] == "approved"
     assert store.merge(spark.createDataFrame(resent, SCHEMA)) == 0
+
+
+def test_merge_in_order_of_landing(spark):
+    df = spark.createDataFrame([*ROWS, ("e8", "o3", "s3", "approved", T(2018, 1, 5, 8), None)], SCHEMA)
+    store = FeedStore(spark, tempfile.mkdtemp(prefix="feed-o-"))
+    assert store.merge_in_order(df, landings=3) == 8
+    assert len(store._batches()) > 1 and _rows(store.read()) == _rows(order_feed_current(df))
+
+
+def test_merging_sorts_only_what_a_landing_touches(spark):
+    """Looking up keys filters the stored rows before their newest row is chosen."""
+    table = KeyedDeltaTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"])
+    table.write_delta(spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string"))
+    table.write_delta(spark.createDataFrame([(1, "d")], "k int, v string"))
+    some = table.read(keys=spark.createDataFrame([(1,), (None,)], "k int"))
+    assert sorted(r["v"] for r in some.collect()) == ["c", "d"]
+    plan = some._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("LeftSemi")
+    assert sorted(r["v"] for r in table.read(before=2).collect()) == ["a", "b", "c"]
+
+
+def test_late_alerts_are_raised_once(spark):
+    root = tempfile.mkdtemp(prefix="feed-alerts-")
+    land = os.path.join(root, "land")
+    os.makedirs(land)
+    headers = spark.createDataFrame([(o, T(2018, 1, 4)) for o in ("o2", "o4", "o5")], "order_id string, order_estimated_delivery_date timestamp_ntz")
+
+    def run():
+        found = S.stream_late_delivery_alerts(spark, land, headers, os.path.join(root, "state"), os.path.join(root, "cp"), files_per_batch=1)
+        return sorted((r["order_id"], r["delivered_ts"]) for r in found.collect())
+
+    _land(spark, ROWS, land, "a")
+    assert run() == [("o2", T(2018, 1, 5, 8))]
+    assert run() == []
+    _land(spark, [ROWS[5], ("f1", "o4", None, "delivered", T(2018, 1, 6), T(2018, 1, 6)), ("f2", "o5", None, "delivered", T(2018, 1, 6), T(2018, 1, 6))], land, "b")
+    _land(spark, [("f3", "o5", None, "delivered", T(2018, 1, 3), T(2018, 1, 7))], land, "c")
+    assert run() == [("o4", T(2018, 1, 6))]
+
+
+def test_stalled_orders_count_late_events_after_restart(spark):
+    root = tempfile.mkdtemp(prefix="feed-stalled-")
+    land = os.path.join(root, "land")
+    os.makedirs(land)
+
+    def run():
+        return {r["order_id"] for r in S.stream_stalled_orders(spark, land, os.path.join(root, "state"), os.path.join(root, "cp")).collect()}
+
+    approved = [(f"g{i}", f"p{i}", None, "approved", T(2018, 1, 1), T(2018, 1, 1)) for i in (1, 2)]
+    _land(spark, [*approved, ("g3", "p3", None, "created", T(2018, 2, 1), T(2018, 2, 1))], land, "a")
+    assert run() == {"p1", "p2"}
+    _land(spark, [("g4", "p1", None, "shipped", T(2018, 1, 3), T(2018, 3, 1))], land, "b")
+    assert run() == {"p2"}

@@ -136,6 +136,8 @@ def test_snapshots_need_success_marker(spark):
     t = os.path.join(root, "t")
     L.write_snapshot(spark.createDataFrame([(1,)], "x int"), t, "20180101_000000")
     L.write_snapshot(spark.createDataFrame([(2,), (3,)], "x int"), t, "20180102_000000")
+    with pytest.raises(FileExistsError):
+        L.write_snapshot(spark.createDataFrame([(9,)], "x int"), t, "20180102_000000")
     assert L.read_latest(spark, t).count() == 2
     os.remove(os.path.join(t, "snapshot=20180102_000000", "_SUCCESS"))
     assert [r[0] for r in L.read_latest(spark, t).collect()] == [1]
