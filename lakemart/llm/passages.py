@@ -117,7 +117,8 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = _texts(documents)
     every = _path_table(texts, window)
     common = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    paths = saved(every.join(common, "anchor"), "paths")
+    # read back from a table, the anchors are a plain side of the join, whose frequent ones Spark can then split
+    paths = saved(every.join(saved(common, "anchors"), "anchor"), "paths")
 
     first = F.min(F.struct("doc_id", "start", "place")).alias("first")
     firsts = saved(paths.groupBy("path", "anchor").agg(first, F.count(F.lit(1)).alias("n")), "first-paths")
