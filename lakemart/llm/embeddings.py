@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.graph import connected_components
+from lakemart.llm.graph import block_groups, connected_components
 from lakemart.llm.storage import saved
 
 SAMPLE = 10_000  # vectors that the codebooks and the number of visited cells are fitted on, at most
@@ -85,18 +85,6 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 
-def _block_groups(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest id that each row and column reaches over the block's links."""
-    rows, columns = rows.copy(), columns.copy()
-    far = np.iinfo(np.int64).max
-    while True:
-        by_row = np.minimum(rows, np.where(linked, columns, far).min(1))
-        by_column = np.minimum(columns, np.where(linked, by_row[:, None], far).min(0))
-        if (by_row == rows).all() and (by_column == columns).all():
-            return rows, columns
-        rows, columns = by_row, by_column
-
-
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = TARGET_RECALL) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every vector.
 
@@ -155,7 +143,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: flo
             linked = points[asking] @ own.T >= cosine
             linked |= ids[asking][:, None] == own_ids
             count = linked @ copies[held] - (ids[asking][:, None] == own_ids) @ copies[held]
-            low, low_own = _block_groups(linked, ids[asking], own_ids)
+            low, low_own = block_groups(linked, ids[asking], own_ids)
             out += [(ids[asking], low, count), (own_ids, low_own, np.zeros(len(own_ids), np.int64))]
         if not out:
             return pa.table({"vec_id": pa.array([], pa.int64()), "low": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = rest.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
     roots = edges.select(F.col("low").alias("id")).distinct().select("id", F.col("id").alias("component"))
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component")).unionByName(roots)
+
+
+def block_groups(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row and column reaches over the links of a block."""
+    rows, columns = rows.copy(), columns.copy()
+    far = np.iinfo(np.int64).max
+    while True:
+        by_row = np.minimum(rows, np.where(linked, columns, far).min(1))
+        by_column = np.minimum(columns, np.where(linked, by_row[:, None], far).min(0))
+        if (by_row == rows).all() and (by_column == columns).all():
+            return rows, columns
+        rows, columns = by_row, by_column

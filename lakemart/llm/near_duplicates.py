@@ -7,10 +7,12 @@ rounds serves one coordinate each, so even a single shingle fills them all.
 Documents that agree on a band of coordinates are candidates, and candidates
 are linked only if their full sets are similar enough.
 
-A bucket of candidates is never expanded into all its pairs. Each member is
-checked against the bucket's most central document, the one that meets most
-others. Where a bucket still holds separate groups, members are checked
-against the centre of another of its groups, until a pass finds no new link.
+A bucket of candidates is never expanded into rows for all its pairs. Each
+member is checked against the bucket's most central document, the one that
+meets most others. Where a bucket still holds separate groups, members are
+checked against the centre of another of its groups, until a pass finds no new
+link. These passes join most of a large group cheaply; what they leave apart in
+a bucket is then compared in full, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -22,11 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.llm.graph import connected_components
+from lakemart.llm.graph import block_groups, connected_components
 from lakemart.llm.storage import saved
 from lakemart.llm.text import Words, mix, word_slices
 
 BANDS, ROWS = 25, 6  # a pair with similarity 0.85 is missed by all bands once in 140,000
+BLOCK = 500  # members of a bucket compared with as many others at a time
+BLOCK_SHINGLES = 2_000_000  # and their shingles, both on average
+COLUMNS = 4096  # shingles counted at a time
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -131,6 +136,71 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "b").join(other, "a").select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
 
 
+def _shared(sets: list[np.ndarray], some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many elements each of ``some`` sets has in common with each of the ``others``, both given by place."""
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(values, kind="stable")
+    _, number, often = np.unique(values[order], return_inverse=True, return_counts=True)
+    common = often > 1
+    kept = common[number]
+    column, owner = (np.cumsum(common) - 1)[number[kept]], owner[order][kept]
+    total = int(common.sum())
+    out = np.zeros((len(some), len(others)))
+    for at in range(0, total, COLUMNS):
+        a, b = np.searchsorted(column, [at, at + COLUMNS])
+        holds = np.zeros((len(sets), min(COLUMNS, total - at)), np.float32)
+        holds[owner[a:b], column[a:b] - at] = 1
+        out += holds[some] @ holds[others].T
+    return out
+
+
+def _links_between(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` of components that share a bucket and hold similar documents.
+
+    Every member outside a bucket's largest component is compared with all
+    members of other components. Both sides are dealt into blocks.
+    """
+    groups = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"))
+    split = (
+        groups.groupBy("bucket")
+        .agg(F.max(F.struct("n", "component", "shingles")).alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
+        .where("n > main.n and n > 2")  # two documents alone in a bucket have been compared
+    )
+
+    def blocks(n: str, shingles: str):
+        return F.ceil(F.greatest(F.expr(n) / BLOCK, F.expr(shingles) / BLOCK_SHINGLES))
+
+    split = split.select(
+        "bucket", F.col("main.component").alias("main"), blocks("n", "shingles").alias("parts"), blocks("n - main.n", "shingles - main.shingles").alias("turns")
+    )
+    places = """array_union(
+        transform(sequence(0, turns - 1), t -> struct(part, t as turn)),
+        if(own_turn is null, array(), transform(sequence(0, parts - 1), p -> struct(p as part, own_turn as turn))))"""
+    dealt = (
+        grouped.join(split, "bucket")
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+        .withColumn("own_turn", F.when(F.col("component") != F.col("main"), F.pmod(F.xxhash64("doc_id"), "turns")))
+        .select("bucket", "doc_id", "component", F.col("part").alias("own_part"), "own_turn", F.explode(F.expr(places)).alias("at"))
+        .select("bucket", "at.part", "at.turn", "doc_id", "component", (F.col("own_part") == F.col("at.part")).alias("held"), F.coalesce(F.col("own_turn") == F.col("at.turn"), F.lit(False)).alias("asks"))
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        own = [np.frombuffer(v.as_buffer(), np.uint64) for v in table.column("shingles")]
+        component, size = table.column("component").to_numpy(), np.array([len(s) for s in own])
+        asks, held = (np.flatnonzero(table.column(c).to_numpy()) for c in ("asks", "held"))
+        low = component
+        if len(asks) and len(held):
+            shared = _shared(own, asks, held)
+            near = 100 * shared >= percent * (size[asks][:, None] + size[held] - shared)
+            near &= component[asks][:, None] != component[held]
+            low = component.copy()
+            for at, least in zip((asks, held), block_groups(near, component[asks], component[held])):
+                low[at] = np.minimum(low[at], least)
+        return pa.table({"a": low, "b": component}).filter(pa.array(low < component))
+
+    return dealt.join(sets, "doc_id").groupBy("bucket", "part", "turn").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, lower: bool = True) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``: groups of near-duplicate documents.
 
@@ -146,13 +216,18 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, l
     firsts = sketches.where("size > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
     distinct = sketches.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
 
-    buckets = distinct.select("doc_id", F.explode("bands").alias("bucket"))
+    buckets = distinct.select("doc_id", "size", F.explode("bands").alias("bucket"))
     crowds = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
     members = saved(buckets.join(crowds, "bucket"), "buckets")
     central = members.groupBy("doc_id").agg(F.sum("crowd").alias("central"))
-    members = saved(members.join(central, "doc_id").select("bucket", "doc_id", F.struct("central", (-F.col("doc_id")).alias("order")).alias("rank")), "members")
+    members = saved(members.join(central, "doc_id").select("bucket", "doc_id", "size", F.struct("central", (-F.col("doc_id")).alias("order")).alias("rank")), "members")
     sets = saved(_set_table(documents.join(central, "doc_id", "left_semi"), shingle, lower), "shingles")
 
+    def by_component(groups: DataFrame) -> DataFrame:
+        return members.join(groups, members["doc_id"] == groups["id"], "left").select(
+            "bucket", "doc_id", "size", "rank", F.coalesce("component", "doc_id").alias("component")
+        )
+
     # first pass: every member against its bucket's most central document
     centres = members.groupBy("bucket").agg(F.max("rank").alias("centre"))
     against = members.join(centres, "bucket")
@@ -171,9 +246,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, l
         groups = connected_components(links)
         # next pass: where a bucket holds several groups, each member against the centre of another one
         passes += 1
-        grouped = members.join(groups, members["doc_id"] == groups["id"], "left").select(
-            "bucket", "doc_id", "rank", F.coalesce("component", "doc_id").alias("component")
-        )
+        grouped = by_component(groups)
         heads = grouped.groupBy("bucket", "component").agg(F.max("rank").alias("head"))
         order = Window.partitionBy("bucket").orderBy(F.col("head").desc())
         another = heads.select(
@@ -182,6 +255,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, l
         against = grouped.join(another, ["bucket", "component"])
     if passes == 0:
         groups = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    rest = saved(_links_between(by_component(groups), sets, percent), "links")
+    if not rest.isEmpty():
+        groups = connected_components(links.unionByName(rest))
 
     whole = (
         firsts.join(groups, firsts["first_id"] == groups["id"], "left")

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models
 
-from lakemart.llm import mixing, token_counts
+from lakemart.llm import mixing, near_duplicates as near, token_counts
 from lakemart.llm.embeddings import near_duplicate_vectors
 from lakemart.llm.fingerprints import GRAM, SPAN, compare_with_edits, fingerprints, winnow
 from lakemart.llm.near_duplicates import near_duplicates
@@ -78,6 +78,24 @@ def test_near_duplicates_match_brute_force(documents, texts):
     ]
 
 
+def test_links_far_from_every_centre_are_found(spark, monkeypatch):
+    # without rows in a band all texts share one bucket, so every pair is a candidate
+    monkeypatch.setattr(near, "BANDS", 1)
+    monkeypatch.setattr(near, "ROWS", 0)
+    monkeypatch.setattr(near, "BLOCK", 7)
+    rng = random.Random(4)
+    texts = []
+    for _ in range(3):
+        words = _words(rng, 60)
+        texts += [words[i : i + 40] for i in range(0, 13, 2)]
+    rng.shuffle(texts)
+    sets = [{tuple(t[i : i + 3]) for i in range(len(t) - 2)} for t in texts]
+    want = _components(len(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]))
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = near_duplicates(rows, shingle=3, percent=85).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in got] == want
+
+
 def test_repeated_passages_match_brute_force(documents, texts):
     seen, want = set(), []
     for text in texts:
