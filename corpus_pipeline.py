@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.mixing import mixed_documents
 from lakemart.llm.near_duplicates import near_duplicates
-from lakemart.llm.packing import pack_pieces, token_pieces
+from lakemart.llm.packing import filled_sequences, pack_pieces, token_pieces
 from lakemart.llm.passages import remove_repeated_passages
 from lakemart.llm.quality import keep_good, train_quality
 from lakemart.llm.storage import saved
@@ -45,8 +45,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return pack_pieces(saved(token_pieces(docs, read_tokenizer()).drop("ids"), "pieces"))
+    """The training sequences: their token ids, and which pieces of documents they hold."""
+    return filled_sequences(pack_pieces(saved(token_pieces(docs, read_tokenizer()), "pieces")))
 
 
 STAGES = [
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents in ``sf_dir``; returns the packed pieces."""
+    """All stages over the documents in ``sf_dir``; returns the filled sequences."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))

@@ -134,6 +134,23 @@ def pack_pieces(
     return dealt.groupBy("block").applyInPandas(pack, f"{schema}, sequence_id long, offset long")
 
 
+def filled_sequences(packed: DataFrame) -> DataFrame:
+    """``sequence_id, length, ids, pieces``: every sequence with its token ids.
+
+    ``ids`` joins the packed ids of its pieces in order; ``pieces`` says which
+    documents they are from and where each begins. Takes the result of
+    :func:`pack_pieces` for pieces with their ids.
+    """
+    places = ["offset", "doc_id", "piece", "start", "length", "ids_crc32"]
+    parts = F.array_sort(F.collect_list(F.struct(*places, "ids")))
+    return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts")).select(
+        "sequence_id",
+        "length",
+        F.expr("aggregate(parts, X'', (ids, p) -> concat(ids, p.ids))").alias("ids"),
+        F.transform("parts", lambda p: F.struct(*[p[c].alias(c) for c in places])).alias("pieces"),
+    )
+
+
 def packed_sequences_from(spark, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's pieces with their place in sequences of at most 2,048 tokens."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")

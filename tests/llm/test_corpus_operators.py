@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from lakemart.llm import mixing, near_duplicates as near, token_counts
 from lakemart.llm.embeddings import near_duplicate_vectors
 from lakemart.llm.fingerprints import GRAM, SPAN, compare_with_edits, fingerprints, winnow
@@ -144,6 +145,22 @@ def test_pieces_and_files_hold_the_tokenizer_ids(spark, documents, texts, tmp_pa
         start += len(own) + 1
 
 
+def test_pipeline_fills_sequences_with_tokens(spark, documents, texts):
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    got = {}
+    for r in corpus_pipeline.packing(spark, documents.unionByName(documents.where("doc_id = 21")), "").collect():
+        ids, end = np.frombuffer(r["ids"], "<u4").tolist(), 0
+        for p in r["pieces"]:
+            assert p["offset"] == end
+            end += p["length"]
+            got.setdefault((p["doc_id"], p["start"]), []).append(ids[p["offset"] : end])
+        assert len(ids) == r["length"] == end <= 2048
+    assert len(got[21, 0]) == 2 and got[21, 0][0] == got[21, 0][1]
+    for i, text in enumerate(texts):
+        own = [x for (doc, _), pieces in sorted(got.items()) if doc == 3 * i for x in pieces[0]]
+        assert own == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+
+
 def test_words_encode_like_whole_texts():
     definition = read_tokenizer()
     odd = ["A<|endoftext|>. B", "a.,b. .", "3. x. É.", "İST ΣΑΣ", "don't 's", "A\x1cB\x85c d", "é ́x"]
