@@ -85,6 +85,28 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 
+def _dealt(kept: DataFrame, searches: DataFrame, visited: DataFrame) -> DataFrame:
+    """Kept vectors (``held``) and searches in groups ``label, cell, part, turn`` of bounded size.
+
+    A crowded cell is dealt into parts and the searches that visit it into
+    turns; every part meets every turn once. ``visited`` has the label and
+    cell of each search.
+    """
+    cell = ["label", "cell"]
+    crowds = kept.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
+    crowds = saved(crowds.join(visited.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("turns")), cell), "crowds")
+
+    def own(n: str):
+        return F.pmod(F.xxhash64("vec_id"), F.col(n))
+
+    def each(n: str):
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    held = kept.join(crowds, cell).select(*kept.columns, own("parts").alias("part"), each("turns").alias("turn"), F.lit(True).alias("held"))
+    asked = searches.join(crowds, cell).select(*kept.columns, each("parts").alias("part"), own("turns").alias("turn"), F.lit(False).alias("held"))
+    return held.unionByName(asked)
+
+
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = TARGET_RECALL) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every vector.
 
@@ -109,15 +131,16 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: flo
 
     names = ["label", "cell", "vec_id", "copies", "embedding"]
 
-    def place(visits: int):
+    def place(visits: int, columns: int = len(names)):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 points = batch.column(3).flatten().to_numpy().reshape(batch.num_rows, -1)
                 for at in range(0, len(points), BLOCK):
                     cells = index.nearest_cells(_unit(points[at : at + BLOCK]), visits)
-                    part = batch.slice(at, BLOCK).take(pa.array(np.repeat(np.arange(len(cells)), cells.shape[1])))
-                    columns = [part.column(0), pa.array(cells.reshape(-1).astype(np.int64)), *part.columns[1:]]
-                    yield pa.record_batch(columns, names)
+                    part = batch.slice(at, BLOCK).select(list(range(columns - 1)))
+                    part = part.take(pa.array(np.repeat(np.arange(len(cells)), cells.shape[1])))
+                    placed = [part.column(0), pa.array(cells.reshape(-1).astype(np.int64)), *part.columns[1:]]
+                    yield pa.record_batch(placed, names[:columns])
 
         return run
 
@@ -126,11 +149,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: flo
     known = distinct.select("label", "vec_id", "copies", "embedding")
     kept = saved(known.mapInArrow(place(1), schema), "cells")
     searches = known.mapInArrow(place(index.visits), schema)
-    # a crowded cell is dealt into parts, and each search of it goes to every part
-    crowds = kept.groupBy("label", "cell").agg(F.count(F.lit(1)).alias("n")).withColumn("parts", F.ceil(F.col("n") / BLOCK)).drop("n")
-    part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
-    held = kept.join(crowds, ["label", "cell"]).select(*names, part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("turn"), F.lit(True).alias("held"))
-    asked = searches.join(crowds, ["label", "cell"]).select(*names, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), part.alias("turn"), F.lit(False).alias("held"))
+    visited = known.mapInArrow(place(index.visits, 2), f"label {label}, cell long")
 
     def compare(table: pa.Table) -> pa.Table:
         held = table.column("held").to_numpy()
@@ -151,7 +170,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: flo
         some = (n > 0) | (vec_id != low)
         return pa.table({"vec_id": vec_id[some], "low": low[some], "n": n[some].astype(np.int64)})
 
-    found = held.unionByName(asked).groupBy("label", "cell", "part", "turn").applyInArrow(compare, "vec_id long, low long, n long")
+    found = _dealt(kept, searches, visited).groupBy("label", "cell", "part", "turn").applyInArrow(compare, "vec_id long, low long, n long")
     found = saved(found, "found")
     groups = connected_components(found.select("vec_id", "low"))
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
-from lakemart.llm import mixing, near_duplicates as near, token_counts
+from lakemart.llm import embeddings, mixing, near_duplicates as near, token_counts
 from lakemart.llm.embeddings import near_duplicate_vectors
 from lakemart.llm.fingerprints import GRAM, SPAN, compare_with_edits, fingerprints, winnow
 from lakemart.llm.near_duplicates import near_duplicates
@@ -245,6 +245,15 @@ def test_embeddings_match_brute_force(spark):
     assert (found <= linked.sum(1)).all() and found.sum() >= 0.9 * linked.sum()
 
 
+def test_many_searches_of_a_sparse_cell_are_split(spark):
+    rows = spark.range(5000).selectExpr("1 AS label", "7L AS cell", "id AS vec_id")
+    dealt = embeddings._dealt(rows.where("vec_id < 5"), rows, rows.select("label", "cell"))
+    groups = dealt.groupBy("part", "turn").agg({"*": "count", "held": "count_if"}).collect()
+    counts = [(r["count_if(held)"], r["count(1)"]) for r in groups]
+    assert max(n for _, n in counts) <= 1.5 * embeddings.BLOCK
+    assert sum(held * (n - held) for held, n in counts) == 5 * 5000
+
+
 def test_classifiers_learn(spark):
     # invented labelled texts: bad ones carry symbols, toxic ones the made-up word "grumblex"
     rng = random.Random(9)
