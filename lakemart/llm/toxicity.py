@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.labelled import fit_logistic, held_out, labelled_sample, logistic
+from lakemart.llm.storage import saved
 from lakemart.llm.text import slices
 
 PER_CLASS = 1000  # labelled documents of each class used at most
-SAMPLE_CHARS = 8192  # characters of each of them used at most; scoring reads whole texts
 WINDOW = 64
 OVERLAP = 12  # bytes of the window before that a window repeats, so that no word is cut
 SHORTEST, LONGEST = 4, 12  # characters of a word beginning
@@ -78,6 +78,15 @@ def features(texts: list[bytes], toxic: zstandard.ZstdCompressor, ordinary: zsta
     return np.column_stack([np.log1p(total), np.log1p(most), np.log1p(20 * total / count)])
 
 
+def _measured(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
+    """The features of whole texts, A-Z as a-z."""
+    parts = [np.zeros((0, 3))]
+    for _, data, bounds in slices(texts, lower=True):
+        raw = data.tobytes()
+        parts.append(features([raw[a:b] for a, b in zip(bounds[:-1], bounds[1:])], *compressors))
+    return np.concatenate(parts)
+
+
 def _lowered(texts: DataFrame) -> DataFrame:
     ascii_lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return texts.withColumn("text", ascii_lower)
@@ -118,21 +127,27 @@ def distinctive_strings(sample: DataFrame) -> list[str]:
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = PER_CLASS) -> ToxicityModel:
-    """Learn from at most ``per_class`` labelled documents of each class.
+    """Learn from the whole texts of at most ``per_class`` labelled documents of each class.
 
-    Rows of the held-out fold are never used. Without labels, or when toxic
+    Texts are read in Spark tasks; only their features are collected. Rows of the held-out fold are never used. Without labels, or when toxic
     text has no words of its own, all texts score alike.
     """
-    sample = _lowered(labelled_sample(documents, labels, label, per_class))
-    sample = sample.select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "y")
-    rows = sorted(sample.collect(), key=lambda r: r["doc_id"])
-    spark = documents.sparkSession
-    strings = distinctive_strings(spark.createDataFrame(rows, "doc_id long, text string, y int")) if rows else []
-    toxic = f" {' '.join(reversed(strings))} ".encode()
-    calm = [r["text"].encode() for r in rows if not r["y"]]
-    text = b" ".join(t[:400] for t in calm[::5])
+    sample = saved(_lowered(labelled_sample(documents, labels, label, per_class)).select("doc_id", "text", "y"), "labelled")
+    toxic = f" {' '.join(reversed(distinctive_strings(sample)))} ".encode()
+    calm = sample.where("y = 0").select("doc_id", F.left("text", F.lit(400)).alias("text")).collect()
+    calm.sort(key=lambda r: r["doc_id"])
+    text = b" ".join(r["text"].encode()[:400] for r in calm[::5])
     shared, ordinary = text[:16384], text[16384 : 16384 + len(toxic)].ljust(len(toxic))
-    x = features([r["text"].encode() for r in rows], _compressor(toxic, shared), _compressor(ordinary, shared))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = [_compressor(own, shared) for own in (toxic, ordinary)]
+        for batch in batches:
+            x = _measured(batch.column(2), compressors)
+            yield pa.record_batch([batch.column(0), batch.column(1), *map(pa.array, x.T)], ["doc_id", "y", "total", "most", "mean"])
+
+    measured = sample.select("doc_id", "y", "text").mapInArrow(measure, "doc_id long, y int, total double, most double, mean double")
+    rows = sorted(measured.collect(), key=lambda r: r["doc_id"])
+    x = np.array([r[2:] for r in rows], float).reshape(len(rows), 3)
     return ToxicityModel(toxic, ordinary, shared, fit_logistic(x, np.array([r["y"] for r in rows], float)))
 
 
@@ -144,14 +159,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        toxic, ordinary = (_compressor(own, model.shared) for own in (model.toxic, model.ordinary))
+        compressors = [_compressor(own, model.shared) for own in (model.toxic, model.ordinary)]
         for batch in batches:
-            scores = []
-            for _, data, bounds in slices(batch.column(1), lower=True):
-                raw = data.tobytes()
-                texts = [raw[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-                scores.append(logistic(features(texts, toxic, ordinary), model.weights))
-            yield pa.record_batch([batch.column(0), pa.array(np.concatenate(scores or [np.zeros(0)]))], ["doc_id", "score"])
+            scores = logistic(_measured(batch.column(1), compressors), model.weights)
+            yield pa.record_batch([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 

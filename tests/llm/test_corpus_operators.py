@@ -276,6 +276,21 @@ def test_classifiers_learn(spark):
     assert keep_good(docs, quality, 0.0).count() == 602
 
 
+def test_toxic_words_late_in_a_text_are_learnt(spark):
+    # invented texts: the made-up word "grumblex" marks toxic ones, only after some 9,000 characters
+    rng = random.Random(6)
+    rows = []
+    for i in range(120):
+        words = _words(rng, 1800)
+        for at in (1700, 1740, 1780) if i % 2 else ():
+            words[at] = "grumblex"
+        rows.append((i, " ".join(words), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(docs, train_toxicity(docs, docs.select("doc_id", "toxic"))).collect()}
+    held = [i for i in range(120) if zlib.crc32(str(i).encode()) % 3 == 1]
+    assert sum((scores[i] >= 0.5) == bool(i % 2) for i in held) >= 0.95 * len(held)
+
+
 def test_empty_tables(spark, none, tmp_path):
     marks = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
