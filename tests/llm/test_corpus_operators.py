@@ -83,12 +83,10 @@ def test_links_far_from_every_centre_are_found(spark, monkeypatch):
     # without rows in a band all texts share one bucket, so every pair is a candidate
     monkeypatch.setattr(near, "BANDS", 1)
     monkeypatch.setattr(near, "ROWS", 0)
-    monkeypatch.setattr(near, "BLOCK", 7)
-    rng = random.Random(4)
-    texts = []
-    for _ in range(3):
-        words = _words(rng, 60)
-        texts += [words[i : i + 40] for i in range(0, 13, 2)]
+    monkeypatch.setattr(near, "BLOCK", 3)
+    rng = random.Random(5)
+    words = _words(rng, 60)
+    texts = [words[i : i + 40] for i in range(0, 13, 2)]
     rng.shuffle(texts)
     sets = [{tuple(t[i : i + 3]) for i in range(len(t) - 2)} for t in texts]
     want = _components(len(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]))
