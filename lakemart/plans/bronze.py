@@ -8,11 +8,13 @@ Holiday extracts are keyed by year and replace only the fetched year.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.session import work_root
+from lakemart.session import run_concurrently, work_root
 from lakemart.sources import lake as L
 from lakemart.sources.csv import read_csv_text
 from lakemart.sources.rest import read_json_api
@@ -51,19 +53,37 @@ def land_table(df: DataFrame, lake: str, table: str, run_ts: str, source_file: s
     return int(obs.get["rows"])
 
 
-def ingest_directory(spark: SparkSession, source_dir: str, lake: str, run_ts: str) -> dict[str, int]:
-    """Land every ``*.csv`` of ``source_dir`` as text; fails when there is none."""
+def _claim_stamp(spark: SparkSession, lake: str, run_ts: str, files: list[str]) -> None:
+    """Note which files the run ``run_ts`` lands; fail if a run with that stamp landed others."""
+    stamps = "\n".join(L.file_stamps(spark, files))
+    runs, name = f"{lake.rstrip('/')}/runs/{run_ts}", hashlib.sha256(stamps.encode()).hexdigest()[:32]
+    L.create_marker(spark, f"{runs}/{name}")
+    if len(L.list_files(spark, runs, "[0-9a-f]{32}")) > 1:
+        raise FileExistsError(f"run {run_ts} has already landed other files")
+
+
+def ingest_directory(
+    spark: SparkSession, source_dir: str, lake: str, run_ts: str, single_line: Collection[str] = ()
+) -> dict[str, int]:
+    """Land every ``*.csv`` of ``source_dir`` as text; fails when there is none.
+
+    A run that was stopped may be started again with its own stamp: tables it
+    has landed are kept, the others follow. Tables in ``single_line`` are known
+    to have no line breaks inside fields, so their files are read by many tasks.
+    """
     files = L.list_files(spark, source_dir, r".*\.csv")
     if not files:
         raise FileNotFoundError(f"no CSV file in {source_dir}")
-    from lakemart.session import run_concurrently
-
-    tasks = {}
-    for path in files:
-        name = path.rsplit("/", 1)[-1]
-        table = name[: -len(".csv")]
-        tasks[table] = lambda p=path, n=name, t=table: land_table(read_csv_text(spark, p), lake, t, run_ts, n)
-    return run_concurrently(tasks)
+    _claim_stamp(spark, lake, run_ts, files)
+
+    def land(path: str, name: str, table: str) -> int:
+        landed = L.snapshot_path(bronze_dir(lake, table), run_ts)
+        if L.is_complete(spark, landed):
+            return spark.read.parquet(landed).count()
+        return land_table(read_csv_text(spark, path, multi_line=table not in single_line), lake, table, run_ts, name)
+
+    names = {path: path.rsplit("/", 1)[-1] for path in files}
+    return run_concurrently({n[: -len(".csv")]: (lambda p=p, n=n: land(p, n, n[: -len(".csv")])) for p, n in names.items()})
 
 
 def ingest_holidays(spark: SparkSession, url_template: str, years: list[int], lake: str, run_ts: str, timeout: float = 30) -> None:

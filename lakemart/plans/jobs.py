@@ -7,6 +7,8 @@ its small report.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.operators.quality import TableChecks, enforce, order_report, report_frame, table_check_rows
@@ -80,13 +82,15 @@ def run_pipeline(
     holiday_url: str | None = None,
     holiday_years: list[int] = (),
     database: str | None = None,
+    single_line: Collection[str] = (),
 ) -> list[tuple]:
     """Land, clean, gate, publish and register views, in that order.
 
     Returns the gate report followed by one ``published`` row per Gold table.
     When the gate fails nothing is published and the star schema and views
-    keep their previous content. Every step overwrites what it owns, so a
-    run stopped part way and started again ends in the same state.
+    keep their previous content. A run stopped part way and started again with
+    its own stamp ends in the same state: landed files are kept and every later
+    step overwrites what it owns. ``single_line`` is that of the folder ingest.
     """
     from lakemart.plans.bronze import ingest_directory, ingest_holidays
     from lakemart.plans.silver import refresh_silver
@@ -94,7 +98,7 @@ def run_pipeline(
 
     from lakemart.session import run_concurrently
 
-    landings = {"csv": lambda: ingest_directory(spark, source_dir, lake, run_ts)}
+    landings = {"csv": lambda: ingest_directory(spark, source_dir, lake, run_ts, single_line)}
     if holiday_url:
         landings["holidays"] = lambda: ingest_holidays(spark, holiday_url, list(holiday_years), lake, run_ts)
     run_concurrently(landings)

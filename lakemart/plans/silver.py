@@ -7,10 +7,11 @@ timestamp columns, then trim every text value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from lakemart.functions.casts import exact_cast
 from lakemart.operators.clean import coerce_timestamps, dedup_rows, normalize_columns, trim_strings
 from lakemart.sources import lake as L
 from lakemart.sources.tables import Exports
@@ -56,23 +57,6 @@ def timestamp_columns(table: str) -> tuple[str, ...]:
     return TIMESTAMP_COLUMNS.get(table, ())
 
 
-def exact_cast(name: str, kind: str) -> Column:
-    """Text as ``kind``; the job fails on text that it can't hold unchanged.
-
-    Whole numbers may be written like ``40.0``.
-    """
-    text = F.col(name)
-    if kind == "bigint" or kind.startswith("decimal"):
-        number = text.try_cast("decimal(38,12)")
-        value = number.try_cast(kind)
-        readable = value.isNotNull() & (value.cast("decimal(38,12)") == number)
-    else:
-        value = text.try_cast(kind)
-        readable = value.isNotNull()
-    message = F.concat(F.lit(f"{name} can't be read as {kind}: "), text)
-    return F.when(text.isNull() | F.coalesce(readable, F.lit(False)), value).otherwise(F.raise_error(message).cast(kind))
-
-
 def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast declared columns that arrive as text, without loss; typed columns pass unchanged."""
     text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}

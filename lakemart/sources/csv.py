@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from lakemart.functions.casts import exact_cast
 from lakemart.sources.tables import ROW_ORD
 
 # Field values read as missing: the empty field and the usual spellings of NA.
@@ -91,7 +92,8 @@ def read_csv(spark: SparkSession, path: str, schema: dict[str, str] | None = Non
     """A headed CSV with missing-value tokens as NULL and typed columns.
 
     ``schema`` maps column names to Spark types and wins over inference
-    (declare zip codes as text to keep their leading zeros).
+    (declare zip codes as text to keep their leading zeros). A value that its
+    declared type can't hold unchanged fails the job.
     """
     df = read_csv_text(spark, path, multi_line=multi_line)
     if infer:
@@ -101,7 +103,7 @@ def read_csv(spark: SparkSession, path: str, schema: dict[str, str] | None = Non
         types = {f.name: f.dataType for f in inferred.schema.fields}
         df = df.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) if c in types and c != ROW_ORD else F.col(f"`{c}`") for c in df.columns])
     if schema:
-        df = df.select(*[F.col(f"`{c}`").try_cast(schema[c]).alias(c) if c in schema else F.col(f"`{c}`") for c in df.columns])
+        df = df.select(*[exact_cast(c, schema[c]).alias(c) if c in schema else F.col(f"`{c}`") for c in df.columns])
     return df
 
 

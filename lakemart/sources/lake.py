@@ -59,6 +59,22 @@ def list_files(spark: SparkSession, path: str, pattern: str | None = None) -> li
     return sorted(out)
 
 
+def file_stamps(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Path, size and time of change of each file, to tell whether files are still the same."""
+    stamps = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        status = fs.getFileStatus(p)
+        stamps.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return stamps
+
+
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, in one step; false if it was there already."""
+    fs, p = _fs(spark, path)
+    return bool(fs.createNewFile(p))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

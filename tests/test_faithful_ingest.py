@@ -12,16 +12,18 @@ from lakemart import session
 from lakemart.operators.quality import QualityGateError, enforce
 from lakemart.plans import bronze, reports
 from lakemart.plans.silver import clean_export
+from lakemart.sources import lake as L
 from lakemart.sources.csv import read_csv
 
 
 def test_whole_numbers_written_as_decimals_stay(spark):
-    lines = spark.createDataFrame([("o", "40.0", "10.50"), ("p", None, " 3 ")], "order_id string, order_item_id string, price string")
+    values = [("o", "40.0", "10.50"), ("p", None, " 3 "), ("q", "9223372036854775807.000", "1.2000000000000000"), ("r", "-2e3", "+.5")]
+    lines = spark.createDataFrame(values, "order_id string, order_item_id string, price string")
     rows = clean_export("order_lines", lines).orderBy("order_id").collect()
-    assert [(r["order_item_id"], str(r["price"])) for r in rows] == [(40, "10.50"), (None, "3.00")]
+    assert [(r["order_item_id"], str(r["price"])) for r in rows] == [(40, "10.50"), (None, "3.00"), (2**63 - 1, "1.20"), (-2000, "0.50")]
 
 
-@pytest.mark.parametrize("item,price", [("4x", "1"), ("4.5", "1"), ("4", "10.005")])
+@pytest.mark.parametrize("item,price", [("4x", "1"), ("4.5", "1"), ("4", "10.005"), ("40.0000000000004", "1"), ("1e-13", "1"), (".", "1"), ("9223372036854775808", "1")])
 def test_numbers_that_would_change_fail(spark, item, price):
     lines = spark.createDataFrame([("o", item, price)], "order_id string, order_item_id string, price string")
     with pytest.raises(PySparkException, match="can't be read as"):
@@ -34,6 +36,52 @@ def test_digits_beyond_64_bits_stay_text(spark, tmp_path):
     assert [(r["code"], r["n"], r["t"]) for r in rows] == [("12345678901234567890123", 1, "#NA"), ("7", 2, "-nan")]
 
 
+def test_declared_types_never_blank_a_value(spark, tmp_path):
+    (tmp_path / "codes.csv").write_text("code,n\n1,2.0\n2,x\n")
+    with pytest.raises(PySparkException, match="can't be read as"):
+        read_csv(spark, str(tmp_path / "codes.csv"), schema={"n": "bigint"}).collect()
+
+
+def test_stopped_landing_goes_on_with_its_own_stamp(spark, tmp_path, monkeypatch):
+    source, lake, stamp = tmp_path / "source", str(tmp_path / "lake"), "20180101_000000"
+    source.mkdir()
+    for table in ("a", "b"):
+        (source / f"{table}.csv").write_text("x\n1\n2\n")
+    land = bronze.land_table
+
+    def stop_at_b(df, lake, table, *rest):
+        if table == "b":
+            raise RuntimeError("stopped")
+        return land(df, lake, table, *rest)
+
+    monkeypatch.setattr(bronze, "land_table", stop_at_b)
+    with pytest.raises(RuntimeError, match="stopped"):
+        bronze.ingest_directory(spark, str(source), lake, stamp)
+    monkeypatch.setattr(bronze, "land_table", land)
+    for _ in range(2):
+        assert bronze.ingest_directory(spark, str(source), lake, stamp) == {"a": 2, "b": 2}
+    (source / "b.csv").write_text("x\n1\n2\n3\n")
+    with pytest.raises(FileExistsError, match="other files"):
+        bronze.ingest_directory(spark, str(source), lake, stamp)
+    assert bronze.ingest_directory(spark, str(source), lake, "20180102_000000") == {"a": 2, "b": 3}
+
+
+def test_single_line_tables_are_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("x,y\n" + "".join(f"{i},text\n" for i in range(50_000)))
+    limit = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "100k")
+    try:
+        counts = bronze.ingest_directory(spark, str(tmp_path), str(tmp_path / "lake"), "20180101_000000", single_line={"long"})
+        parts = list((tmp_path / "lake/bronze/long/snapshot=20180101_000000").glob("part-*.parquet"))
+    finally:
+        spark.conf.set(limit, before)
+    assert counts == {"long": 50_000} and len(parts) > 3
+    assert [r["x"] for r in L.read_latest_ordered(spark, str(tmp_path / "lake/bronze/long")).orderBy("_row_ord").collect()] == [
+        str(i) for i in range(50_000)
+    ]
+
+
 def test_bad_holiday_answers_leave_the_stored_year(spark, tmp_path):
     answers, lake = tmp_path / "answers", str(tmp_path / "lake")
     answers.mkdir()
