@@ -53,23 +53,30 @@ def _silver(spark: SparkSession, lake: str, name: str, optional: bool = False) -
     return df
 
 
-def build_gold(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
-    """Resolve every Silver input (failing on a missing one) and plan the four tables."""
-    t = {n: _silver(spark, lake, n) for n in GOLD_INPUTS}
-    translation = _silver(spark, lake, "category_names", optional=True)
+def plan_gold(tables: dict[str, DataFrame | None]) -> dict[str, DataFrame]:
+    """The four star-schema tables over cleaned tables by name; fails when a needed one is missing."""
+    missing = [n for n in GOLD_INPUTS if tables.get(n) is None]
+    if missing:
+        raise FileNotFoundError(f"missing cleaned tables: {', '.join(missing)}")
     return {
-        "dim_customer": star.dim_customer(t["shoppers"]),
-        "dim_product": star.dim_product(t["products"], translation),
-        "dim_date": star.dim_date(t["order_headers"]),
-        "fact_orders": star.fact_orders(t["order_headers"], t["order_lines"], t["order_payments"], t["order_reviews"]),
+        "dim_customer": star.dim_customer(tables["shoppers"]),
+        "dim_product": star.dim_product(tables["products"], tables.get("category_names")),
+        "dim_date": star.dim_date(tables["order_headers"]),
+        "fact_orders": star.fact_orders(*(tables[n] for n in ("order_headers", "order_lines", "order_payments", "order_reviews"))),
     }
 
 
+def silver_tables(spark: SparkSession, lake: str) -> dict[str, DataFrame | None]:
+    """The cleaned tables that the star schema needs; a missing optional one is None."""
+    tables = {n: _silver(spark, lake, n) for n in GOLD_INPUTS}
+    return tables | {n: _silver(spark, lake, n, optional=True) for n in OPTIONAL_GOLD_INPUTS}
+
+
 def refresh_gold(spark: SparkSession, lake: str) -> dict[str, int]:
     """Rebuild and overwrite the star schema; all inputs resolve before the first write."""
     from lakemart.session import run_concurrently
 
-    plans = build_gold(spark, lake)
+    plans = plan_gold(silver_tables(spark, lake))
     counts = run_concurrently({name: (lambda n=name: L.write_table(plans[n], lake, "gold", n)) for name in plans})
     return {name: counts[name] for name in plans}
 

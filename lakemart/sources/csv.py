@@ -107,14 +107,16 @@ def read_csv(spark: SparkSession, path: str, schema: dict[str, str] | None = Non
     return df
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, folders_by: str | None = None) -> None:
     """Write headed, comma-separated CSV with every text field double-quoted.
 
     NULL is written as an empty field; inner quotes are doubled; surrounding
-    whitespace is kept (Spark's writer trims it unless told otherwise).
+    whitespace is kept (Spark's writer trims it unless told otherwise). With
+    ``folders_by`` each value of that column gets its own folder, without the column.
     """
     (
         df.write.mode("overwrite")
+        .partitionBy(*([folders_by] if folders_by else []))
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
