@@ -14,7 +14,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.session import run_concurrently, work_root
+from lakemart.session import run_concurrently, stored
 from lakemart.sources import lake as L
 from lakemart.sources.csv import read_csv_text
 from lakemart.sources.rest import read_json_api
@@ -94,8 +94,7 @@ def ingest_holidays(spark: SparkSession, url_template: str, years: list[int], la
     """
     recs = read_json_api(spark, url_template, [str(y) for y in years], HOLIDAY_RECORD_SCHEMA, timeout=timeout)
     dated = F.when(F.col("date").isNotNull(), F.col("date")).otherwise(F.raise_error(F.concat(F.lit("holiday without a date from "), "url")))
-    work_root(spark)
-    recs = recs.withColumn("date", dated).checkpoint()
+    recs = stored(recs.withColumn("date", dated))
     out = with_lineage(
         recs.withColumnRenamed("url", "_api_url").withColumn("year", F.col("param").cast("int")).drop("param"),
         run_ts,

@@ -33,9 +33,7 @@ class Inputs:
         return star.first_per_order(self.headers())
 
     def fact(self) -> DataFrame:
-        return star.fact_orders(
-            self.headers(), self.clean("order_lines"), self.clean("order_payments"), self.clean("order_reviews")
-        )
+        return star.fact_from_exports(self.exports)
 
     def dim_customer(self) -> DataFrame:
         return star.dim_customer(self.clean("shoppers", dedup=False))

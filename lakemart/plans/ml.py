@@ -29,6 +29,7 @@ from pyspark.storagelevel import StorageLevel
 
 from lakemart.functions.temporal import year_month
 from lakemart.functions.text import fold_accents
+from lakemart.session import stored
 
 SPLIT_DATE = "2018-05-01"
 
@@ -90,7 +91,8 @@ def order_features(fact: DataFrame, dim_customer: DataFrame, products: DataFrame
 def low_review_classifier(fact: DataFrame, dim_customer: DataFrame, products: DataFrame, split_date: str = SPLIT_DATE) -> DataFrame:
     """Probability of a review score of 2 or less for every reviewed order from ``split_date`` on."""
     feats = order_features(fact, dim_customer, products).where(F.col("review_score").isNotNull())
-    feats = feats.withColumn("label", (F.col("review_score") <= 2).cast("double"))
+    # every fitting step reads the features again
+    feats = stored(feats.withColumn("label", (F.col("review_score") <= 2).cast("double")))
     train = feats.where(F.col("order_date") < F.lit(split_date).cast("date"))
     score = feats.where(F.col("order_date") >= F.lit(split_date).cast("date"))
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in ORDER_CATEGORICAL]

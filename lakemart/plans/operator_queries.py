@@ -68,7 +68,7 @@ def table_overwrite_from(spark, export_dir: str) -> DataFrame:
     """A Silver table written twice; the second write replaces the first whole."""
     lake = scratch_dir(spark, "lake")
     lines = _i(spark, export_dir).clean("order_lines").drop(ROW_ORD)
-    L.write_table(lines.limit(0), lake, "silver", "order_lines")
+    L.write_table(lines.where("order_item_id > 1"), lake, "silver", "order_lines")
     rows = L.write_table(lines, lake, "silver", "order_lines")
     scanned = L.read_table(spark, lake, "silver", "order_lines").count()
     return spark.createDataFrame([("order_lines", rows, scanned)], "table_name string, rows_written long, rows_read long")

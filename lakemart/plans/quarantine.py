@@ -19,7 +19,7 @@ from lakemart.functions.temporal import parse_timestamp
 from lakemart.functions.text import trim_unicode
 from lakemart.operators.clean import dedup_rows, normalize_columns
 from lakemart.plans.silver import COLUMN_TYPES, clean_export, read_bronze, timestamp_columns
-from lakemart.session import run_concurrently, work_root
+from lakemart.session import run_concurrently, stored
 from lakemart.sources import lake as L
 
 REASONS = "_reasons"
@@ -61,14 +61,13 @@ def judge_rows(table: str, raw: DataFrame, known_orders: DataFrame) -> DataFrame
 
 def refresh_with_quarantine(spark: SparkSession, lake: str, tables: dict[str, str | None] = ROW_IDS) -> DataFrame:
     """Clean the newest raw order tables and set their bad rows aside; returns the quarantine report."""
-    work_root(spark)
     raw = {t: read_bronze(spark, lake, t) for t in tables}
     headers = normalize_columns(raw["order_headers"] if "order_headers" in raw else read_bronze(spark, lake, "order_headers"))
     known = headers.select(trim_unicode("order_id").alias("order_id")).distinct()
 
     def split(table: str) -> None:
         # judged once, then written to both sides
-        judged = judge_rows(table, raw[table], known).checkpoint()
+        judged = stored(judge_rows(table, raw[table], known))
         good = judged.where(F.size(REASONS) == 0).drop(REASONS)
         typed_later = any(isinstance(good.schema[c].dataType, StringType) for c in COLUMN_TYPES.get(table, {}) if c in good.columns)
         L.write_table(clean_export(table, good, dedup=typed_later), lake, "silver", table)

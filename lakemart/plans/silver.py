@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakemart.functions.casts import exact_cast
-from lakemart.operators.clean import coerce_timestamps, dedup_rows, normalize_columns, trim_strings
+from lakemart.functions.text import trim_unicode
+from lakemart.operators.clean import coerce_timestamps, data_columns, dedup_rows, normalize_columns, trim_strings
 from lakemart.sources import lake as L
-from lakemart.sources.tables import Exports
+from lakemart.sources.tables import ROW_ORD, Exports
 
 # Text columns parsed into timestamps during cleaning, per table.
 TIMESTAMP_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -76,6 +77,24 @@ def clean_export(table: str, df: DataFrame, dedup: bool = True) -> DataFrame:
     return trim_strings(out)
 
 
+def clean_order_rows(table: str, df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Some ``columns`` of the cleaned rows of a table that belongs to orders, in one shuffle by order.
+
+    Repeats are found within each order by a hash of the whole row, so columns
+    that nobody asked for, such as review texts, are read but never shuffled.
+    Sums and first values per ``order_id`` need no further shuffle.
+    """
+    rows = apply_types(normalize_columns(df), COLUMN_TYPES.get(table, {}))
+    whole = data_columns(rows)
+    # the hash skips NULLs, so where they stand is hashed too
+    row = F.xxhash64(*whole, *[F.col(c).isNull() for c in whole]).alias("_row")
+    narrow = rows.select(trim_unicode("order_id").alias("order_id"), *columns, row, ROW_ORD).repartition("order_id")
+    once = narrow.groupBy("order_id", *columns, "_row").agg(F.min(ROW_ORD).alias(ROW_ORD)).drop("_row")
+    parsed = coerce_timestamps(once, timestamp_columns(table))
+    text = [f.name for f in parsed.schema.fields if isinstance(f.dataType, StringType) and f.name != "order_id"]
+    return parsed.withColumns({c: trim_unicode(c) for c in text})
+
+
 def cleaned(exports: Exports, table: str, dedup: bool = True) -> DataFrame:
     """Read an export and clean it; rows keep their ``_row_ord``."""
     return clean_export(table, exports.raw(table), dedup=dedup)

@@ -185,28 +185,31 @@ def dim_date(orders: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def star_inputs(spark, export_dir: str) -> dict[str, DataFrame]:
-    """Cleaned order tables ready for the fact, read from raw exports.
+# What the fact takes from the tables that belong to orders.
+CHILD_COLUMNS = {
+    "order_lines": ("order_item_id", "product_id", "seller_id", "price", "freight_value"),
+    "order_payments": ("payment_value", "payment_installments", "payment_type"),
+    "order_reviews": ("review_score",),
+}
+
+
+def fact_from_exports(exports) -> DataFrame:
+    """The order fact over a folder of raw exports, with one shuffle per table.
 
     Orders skip the repeat check: only their first row per ``order_id`` is
     used, and that row is never the copy a repeat check would drop.
     """
-    from lakemart.plans.silver import cleaned
-    from lakemart.sources.tables import Exports
+    from lakemart.plans.silver import clean_order_rows, cleaned
 
-    ex = Exports(spark, export_dir)
-    return {
-        "orders": cleaned(ex, "order_headers", dedup=False),
-        "items": cleaned(ex, "order_lines"),
-        "payments": cleaned(ex, "order_payments"),
-        "reviews": cleaned(ex, "order_reviews"),
-    }
+    children = [clean_order_rows(t, exports.raw(t), columns) for t, columns in CHILD_COLUMNS.items()]
+    return fact_orders(cleaned(exports, "order_headers", dedup=False), *children)
 
 
 def fact_orders_from(spark, export_dir: str) -> DataFrame:
     """The order fact built from the raw exports in ``export_dir``."""
-    t = star_inputs(spark, export_dir)
-    return fact_orders(t["orders"], t["items"], t["payments"], t["reviews"])
+    from lakemart.sources.tables import Exports
+
+    return fact_from_exports(Exports(spark, export_dir))
 
 
 def dim_customer_from(spark, export_dir: str) -> DataFrame:

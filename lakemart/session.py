@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,6 +70,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared work folder, for plans that read it several times."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
     """Run independent Spark actions from a few driver threads; results by key.
 

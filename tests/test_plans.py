@@ -54,3 +54,11 @@ def test_filters_and_columns_reach_published_scans(spark, exports_dir):
     publish.write_fact_by_date(fact, by_date)
     p = spark.read.parquet(by_date).where(F.col("order_date") == "2018-05-02").select("order_id")
     assert "PartitionFilters: [isnotnull(order_date" in _plan(p)
+
+
+def test_fact_shuffles_each_table_once_and_no_text(spark, exports_dir):
+    text = _plan(star.fact_orders_from(spark, exports_dir))
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 4 and all("hashpartitioning(order_id" in line for line in exchanges)
+    # what passes an exchange is what the scan's projection, the last one below it, gives
+    assert "review_comment" not in "".join(line for line in text.splitlines() if "Aggregate" in line or "Sort" in line)
