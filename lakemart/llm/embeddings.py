@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from lakemart.llm.graph import block_groups, connected_components
 from lakemart.llm.storage import saved
 
-SAMPLE = 10_000  # vectors that the codebooks and the number of visited cells are fitted on, at most
+SAMPLE = 10_000  # vectors that the codebooks and the number of visited cells are fitted on, or more for large codebooks
 PER_CELL = 50  # vectors a cell holds on average
-MOST_CODES = 256
+PER_CODE = 20  # sampled vectors for each entry of a codebook, at least
 BLOCK = 1_000  # vectors of a cell compared at a time
 TARGET_RECALL = 0.98
 
@@ -60,6 +60,11 @@ def _codebook(points: np.ndarray, size: int, rng: np.random.Generator, steps: in
     return codes
 
 
+def _codes(total: int) -> int:
+    """Entries of each codebook: the cells, their square, grow with the table."""
+    return max(1, int(np.sqrt(total / PER_CELL)))
+
+
 def fit_index(sample: np.ndarray, total: int, cosine: float, recall: float = TARGET_RECALL) -> MultiIndex:
     """Fit on unit vectors of a sample for an index of ``total`` vectors.
 
@@ -67,7 +72,7 @@ def fit_index(sample: np.ndarray, total: int, cosine: float, recall: float = TAR
     random direction; enough cells are visited to reach that share of them.
     """
     rng = np.random.default_rng(11)
-    size = int(min(MOST_CODES, len(sample), max(1, np.sqrt(total / PER_CELL))))
+    size = min(len(sample), _codes(total))
     cut = sample.shape[1] // 2
     index = MultiIndex((_codebook(sample[:, :cut], size, rng), _codebook(sample[:, cut:], size, rng)), 1)
     some = sample[:1000]
@@ -111,22 +116,35 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: flo
     """``vec_id, n_links, component_id, kept`` of every vector.
 
     Vectors are linked if their labels are equal and not NULL and their cosine
-    reaches the threshold; vectors that are NULL, zero, of another length than
-    most or hold NULL or non-finite numbers are linked with nothing. Equal
-    vectors are searched once and count as often as they occur. ``vec_id``
-    must be unique; ``component_id`` is the smallest one reachable over links.
+    reaches the threshold; those of different lengths aren't compared. Vectors
+    that are NULL, zero or hold NULL or non-finite numbers are linked with
+    nothing. Equal vectors are searched once and count as often as they occur.
+    ``vec_id`` must be unique; ``component_id`` is the smallest one reachable over links.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
     norm = F.expr("aggregate(embedding, 0D, (s, x) -> s + x * x)")
     usable = rows.where(F.col("label").isNotNull() & (norm > 0) & (norm < float("inf")))
-    lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if lengths is None:
-        return alone
-    usable = usable.where(F.size("embedding") == lengths["n"])
+    # each length has its own index; a table of embeddings has one, or a few after a change of model
+    lengths = [r["n"] for r in usable.select(F.size("embedding").alias("n")).distinct().orderBy("n").collect()]
+    linked = None
+    for n in lengths:
+        part = _links(usable.where(F.size("embedding") == n), cosine, recall)
+        linked = part if linked is None else linked.unionByName(part)
+    if linked is None:
+        linked = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return vectors.select("vec_id").join(linked, "vec_id", "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"),
+    )
+
+
+def _links(usable: DataFrame, cosine: float, recall: float) -> DataFrame:
+    """``vec_id, n_links, component_id`` of vectors that all have the same length."""
     distinct = saved(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vectors")
     total = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").collect()
+    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(SAMPLE, PER_CODE * _codes(total))).select("embedding").collect()
     index = fit_index(_unit(np.array([r["embedding"] for r in sample])), total, cosine, recall)
 
     names = ["label", "cell", "vec_id", "copies", "embedding"]
@@ -144,7 +162,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: flo
 
         return run
 
-    label = dict(vectors.dtypes)["label"]
+    label = dict(usable.dtypes)["label"]
     schema = f"label {label}, cell long, vec_id long, copies long, embedding array<double>"
     known = distinct.select("label", "vec_id", "copies", "embedding")
     kept = saved(known.mapInArrow(place(1), schema), "cells")
@@ -163,7 +181,15 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: flo
             linked |= ids[asking][:, None] == own_ids
             count = linked @ copies[held] - (ids[asking][:, None] == own_ids) @ copies[held]
             low, low_own = block_groups(linked, ids[asking], own_ids)
-            out += [(ids[asking], low, count), (own_ids, low_own, np.zeros(len(own_ids), np.int64))]
+            # a held vector whose own search doesn't visit the asking one's cell learns of the link here
+            found = linked & (ids[asking][:, None] != own_ids)
+            missed = np.zeros(len(own_ids), np.int64)
+            a, h = (np.flatnonzero(found.any(axis)) for axis in (1, 0))
+            if len(a):
+                home, seen = index.nearest_cells(points[asking[a]], 1)[:, 0], index.nearest_cells(own[h], index.visits)
+                unseen = np.array([~np.isin(home, cells) for cells in seen]).T
+                missed[h] = copies[asking[a]] @ (found[np.ix_(a, h)] & unseen)
+            out += [(ids[asking], low, count), (own_ids, low_own, missed)]
         if not out:
             return pa.table({"vec_id": pa.array([], pa.int64()), "low": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
         vec_id, low, n = (np.concatenate(c) for c in zip(*out))
@@ -181,13 +207,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: flo
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
     )
-    linked = usable.join(firsts, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
-    return vectors.select("vec_id").join(linked, "vec_id", "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"),
-    )
+    return usable.join(firsts, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
 
 
 def near_duplicate_vectors_from(spark, data_dir: str) -> DataFrame:
