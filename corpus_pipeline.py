@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.mixing import mixed_documents
 from lakemart.llm.near_duplicates import near_duplicates
-from lakemart.llm.packing import filled_sequences, pack_pieces, token_pieces
+from lakemart.llm.packing import MOST_ATTENTION, MOST_DOCUMENTS, filled_sequences
 from lakemart.llm.passages import remove_repeated_passages
 from lakemart.llm.quality import keep_good, train_quality
 from lakemart.llm.storage import saved
@@ -34,9 +34,9 @@ def near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the passages that repeat earlier ones; ``n_chars`` follows the text."""
-    cut = remove_repeated_passages(docs, text_if_whole=True).select("doc_id", "kept_text")
-    text = docs.drop("text", "n_chars").join(cut, "doc_id")
-    return text.select("*", F.col("kept_text").alias("text"), F.length("kept_text").cast("long").alias("n_chars")).select(*docs.columns)
+    cut = remove_repeated_passages(docs, text_if_whole=True)
+    cut = cut.select("doc_id", F.col("kept_text").alias("text"), F.length("kept_text").cast("long").alias("n_chars"))
+    return docs.drop("text", "n_chars").join(cut, "doc_id").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training sequences: their token ids, and which pieces of documents they hold."""
-    return filled_sequences(pack_pieces(saved(token_pieces(docs, read_tokenizer()), "pieces")))
+    return filled_sequences(docs, read_tokenizer(), most_documents=MOST_DOCUMENTS, most_attention=MOST_ATTENTION)
 
 
 STAGES = [

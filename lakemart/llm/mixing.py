@@ -115,8 +115,9 @@ def mix_sources(
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The rows of ``documents`` as often as the mix takes them; see :func:`mix_sources` for the options."""
-    copies = mix_sources(documents, **options).where("copies > 0").select("doc_id", F.sequence(F.lit(1), "copies").alias("_copies"))
-    return documents.join(copies, "doc_id").withColumn("_copy", F.explode("_copies")).select(*documents.columns)
+    copies = mix_sources(documents, **options).where("copies > 0")
+    # one row per copy, without a column that documents could have too
+    return documents.join(copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id"), "doc_id").select(*documents.columns)
 
 
 def source_mix_from(spark, data_dir: str) -> DataFrame:

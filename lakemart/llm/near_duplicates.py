@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.llm.graph import block_groups, connected_components
-from lakemart.llm.storage import saved
+from lakemart.llm.storage import memory_returned, saved
 from lakemart.llm.text import Words, mix, word_slices
 
 BANDS, ROWS = 25, 6  # a pair with similarity 0.85 is missed by all bands once in 140,000
 BLOCK = 500  # members of a bucket compared with as many others at a time
 BLOCK_SHINGLES = 2_000_000  # and their shingles, both on average
+SLICE_BYTES = 1 << 20  # of text hashed at a time; a longer text is hashed alone
 COLUMNS = 4096  # shingles counted at a time
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -79,9 +80,10 @@ def similarity_sketches(shingles: np.ndarray, bounds: np.ndarray, width: int) ->
 def _sketch_table(documents: DataFrame, shingle: int, lower: bool) -> DataFrame:
     """``doc_id, size, sum, mixed, bands``: set size, two digests of the set, and a key per band."""
 
+    @memory_returned
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in word_slices(batch.column(1), lower):
+            for words in word_slices(batch.column(1), lower, SLICE_BYTES):
                 shingles, bounds = shingle_sets(words, shingle)
                 rows, sizes = len(bounds) - 1, np.diff(bounds)
                 digests = []
@@ -103,37 +105,29 @@ def _sketch_table(documents: DataFrame, shingle: int, lower: bool) -> DataFrame:
 
 
 def _set_table(documents: DataFrame, shingle: int, lower: bool) -> DataFrame:
-    """``doc_id, shingles``: every document's whole shingle set as packed 64-bit hashes."""
+    """``doc_id, shingles``: every document's whole shingle set as 64-bit hashes."""
 
+    @memory_returned
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in word_slices(batch.column(1), lower):
+            for words in word_slices(batch.column(1), lower, SLICE_BYTES):
                 shingles, bounds = shingle_sets(words, shingle)
-                packed = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.record_batch(
-                    [batch.column(0).slice(words.row, len(packed)), pa.array(packed, pa.binary())], ["doc_id", "shingles"]
-                )
+                held = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(shingles.view(np.int64)))
+                yield pa.record_batch([batch.column(0).slice(words.row, len(held)), held], ["doc_id", "shingles"])
 
-    return documents.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary")
+    return documents.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets share at least ``percent`` of their union."""
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     one = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     other = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
-    return pairs.join(one, "b").join(other, "a").select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
+    a, b, shared = F.size("set_a"), F.size("set_b"), F.size(F.array_intersect("set_a", "set_b"))
+    # two sets of very different sizes can't be similar, whatever they hold
+    possible = 100 * F.least(a, b).cast("long") >= percent * F.greatest(a, b)
+    both = pairs.join(one, "b").join(other, "a").where(possible)
+    return both.where(100 * shared.cast("long") >= percent * (a + b - shared)).select("a", "b")
 
 
 def _shared(sets: list[np.ndarray], some: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -185,7 +179,7 @@ def _links_between(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFra
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        own = [np.frombuffer(v.as_buffer(), np.uint64) for v in table.column("shingles")]
+        own = [v.values.to_numpy() for v in table.column("shingles")]
         component, size = table.column("component").to_numpy(), np.array([len(s) for s in own])
         asks, held = (np.flatnonzero(table.column(c).to_numpy()) for c in ("asks", "held"))
         low = component

@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.llm.storage import saved
+from lakemart.llm.storage import memory_returned, saved
 from lakemart.llm.text import Words, slices, span_hashes, word_slices
 
+SLICE_BYTES = 1 << 20  # of text worked on at a time; a longer text is a slice of its own
 WINDOW = 20
 ANCHOR = 6  # words of an anchor
 _PLACE_BITS = 26  # a slice of text holds fewer words than this many bits can number
@@ -67,10 +68,11 @@ def _path_table(documents: DataFrame, window: int) -> DataFrame:
     single = "places" in documents.columns
     names = ["path", "anchor", "doc_id", "start", "edges", "place"]
 
+    @memory_returned
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for words in word_slices(batch.column(1)):
+            for words in word_slices(batch.column(1), size=SLICE_BYTES):
                 starts, chosen, hashes, anchors = _edges(words, window)
                 if single:
                     wanted = _marked(words, batch.column(2).slice(words.row, len(words.counts)))[chosen]
@@ -156,9 +158,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, text_if
 
     names = ["doc_id", "n_words", "n_removed", "kept_text"]
 
+    @memory_returned
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, bounds in slices(batch.column(1)):
+            for row, data, bounds in slices(batch.column(1), size=SLICE_BYTES):
                 raw, totals, removed, kept = data.tobytes(), [], [], []
                 for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]), row):
                     words = raw[a:b].split()  # at the same bytes as text.word_slices

@@ -15,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakemart.llm.labelled import fit_logistic, held_out, labelled_sample, logistic
+from lakemart.llm.storage import memory_returned
 from lakemart.llm.text import slices
 
-PER_CLASS = 1500  # labelled documents of each class used at most
-SAMPLE_BYTES = 8192  # bytes of each of them used at most; scoring reads whole texts
+PER_CLASS = 1500  # labelled documents of each class used at most, with their whole texts
 PIECE = 2048  # texts are compressed in pieces of this many bytes, so that the dictionary matters throughout
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
@@ -88,7 +89,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
     """
     rows = labelled_sample(documents, labels, label, per_class).select("doc_id", "text", "y").collect()
     rows.sort(key=lambda r: r["doc_id"])
-    texts = {y: [r["text"].encode()[:SAMPLE_BYTES] for r in rows if r["y"] == y] for y in (0, 1)}
+    texts = {y: [r["text"].encode() for r in rows if r["y"] == y] for y in (0, 1)}
     good, bad = (_dictionary(texts[y][::2]) for y in (1, 0))
     rest = [(t, y) for y in (0, 1) for t in texts[y][1::2]]
     x = features([t for t, _ in rest], [_compressor(d) for d in (good, bad, None)])
@@ -120,14 +121,15 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(documents: DataFrame, model: QualityModel, least: float) -> DataFrame:
     """The documents with a score of at least ``least``, with all their columns and without a shuffle."""
-    text = documents.columns.index("text")
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @memory_returned
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = [_compressor(d) for d in (model.good, model.bad, None)]
-        for batch in batches:
-            yield batch.filter(pa.array(_scores(batch.column(text), model, compressors) >= least))
+        for text in texts:
+            yield pa.array(_scores(text, model, compressors))
 
-    return documents.mapInArrow(keep, documents.schema)
+    # only texts go to Python, and only their scores come back
+    return documents.where(F.arrow_udf(score, "double")("text") >= least)
 
 
 def quality_scores_from(spark, data_dir: str) -> DataFrame:

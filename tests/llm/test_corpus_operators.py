@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
-from lakemart.llm import embeddings, mixing, near_duplicates as near, token_counts
+from lakemart.llm import embeddings, mixing, near_duplicates as near, token_counts, tokens
 from lakemart.llm.embeddings import near_duplicate_vectors
 from lakemart.llm.fingerprints import GRAM, SPAN, compare_with_edits, fingerprints, winnow
 from lakemart.llm.near_duplicates import near_duplicates
@@ -167,6 +167,16 @@ def test_words_encode_like_whole_texts():
         assert np.frombuffer(packed, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_WORDS", 8)
+    definition = read_tokenizer()
+    rng = random.Random(4)
+    texts = [" ".join(_words(rng, 6) + ["often.", "été,"]) for _ in range(12)] * 2
+    own, whole = WordTokenizer(definition), Tokenizer.from_str(definition)
+    for text in texts:
+        assert np.frombuffer(own.encode([text.encode()])[0], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_elias_fano_round_trip():
     rng = np.random.default_rng(1)
     for n, most in ((0, 1), (1, 5), (3, 0), (1500, 10), (1500, 10**12)):
@@ -243,6 +253,25 @@ def test_embeddings_match_brute_force(spark):
     assert (found <= linked.sum(1)).all() and found.sum() >= 0.9 * linked.sum()
 
 
+def test_links_count_on_both_sides(spark, monkeypatch):
+    # many small cells, and pairs that barely reach the threshold, so that some are found by one search only
+    monkeypatch.setattr(embeddings, "PER_CELL", 4)
+    rng = np.random.default_rng(7)
+    one = rng.normal(size=(1000, 16))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    aside = rng.normal(size=one.shape)
+    aside -= (aside * one).sum(1)[:, None] * one
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    points = np.concatenate([one, 0.932 * one + np.sqrt(1 - 0.932**2) * aside])
+    rows = [(i, p.tolist(), 1) for i, p in enumerate(points)] + [(5000 + i, [1.0, float(i // 2)], 1) for i in range(4)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), recall=0.9).collect()
+    grouped = {r["component_id"] for r in got if not r["kept"]}
+    assert all((r["n_links"] > 0) == (not r["kept"] or r["vec_id"] in grouped) for r in got)
+    found = {r["vec_id"]: r["n_links"] for r in got}
+    assert sum(found[i] for i in range(1000)) >= 850 and sum(found.values()) % 2 == 0
+    assert [found[5000 + i] for i in range(4)] == [1, 1, 1, 1]
+
+
 def test_many_searches_of_a_sparse_cell_are_split(spark):
     rows = spark.range(5000).selectExpr("1 AS label", "7L AS cell", "id AS vec_id")
     dealt = embeddings._dealt(rows.where("vec_id < 5"), rows, rows.select("label", "cell"))
