@@ -81,6 +81,25 @@ def refresh_gold(spark: SparkSession, lake: str) -> dict[str, int]:
     return {name: counts[name] for name in plans}
 
 
+def land_sources(
+    spark: SparkSession,
+    source_dir: str,
+    lake: str,
+    run_ts: str,
+    holiday_url: str | None = None,
+    holiday_years: Collection[int] = (),
+    single_line: Collection[str] = (),
+) -> dict[str, int]:
+    """Land the CSV folder and, side by side, the years of holidays; returns the rows of each CSV file's table."""
+    from lakemart.plans.bronze import ingest_directory, ingest_holidays
+    from lakemart.session import run_concurrently
+
+    landings = {"csv": lambda: ingest_directory(spark, source_dir, lake, run_ts, single_line)}
+    if holiday_url:
+        landings["holidays"] = lambda: ingest_holidays(spark, holiday_url, list(holiday_years), lake, run_ts)
+    return run_concurrently(landings)["csv"]
+
+
 def run_pipeline(
     spark: SparkSession,
     source_dir: str,
@@ -99,16 +118,10 @@ def run_pipeline(
     its own stamp ends in the same state: landed files are kept and every later
     step overwrites what it owns. ``single_line`` is that of the folder ingest.
     """
-    from lakemart.plans.bronze import ingest_directory, ingest_holidays
     from lakemart.plans.silver import refresh_silver
     from lakemart.plans.views import register_views
 
-    from lakemart.session import run_concurrently
-
-    landings = {"csv": lambda: ingest_directory(spark, source_dir, lake, run_ts, single_line)}
-    if holiday_url:
-        landings["holidays"] = lambda: ingest_holidays(spark, holiday_url, list(holiday_years), lake, run_ts)
-    run_concurrently(landings)
+    land_sources(spark, source_dir, lake, run_ts, holiday_url, holiday_years, single_line)
     refresh_silver(spark, lake)
     report = quality_report(spark, lake)
     if any(not r[4] for r in report):

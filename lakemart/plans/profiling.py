@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 from lakemart.operators.clean import normalize_columns
 from lakemart.plans.silver import TIMESTAMP_COLUMNS, clean_export
 from lakemart.functions.temporal import parse_timestamp
+from lakemart.functions.text import trim_unicode
 from lakemart.sources.tables import EXPORT_TABLES, ROW_ORD, Exports
 
 # Natural key of each table whose key repeats are reported.
@@ -167,3 +169,46 @@ def order_timestamp_parse_from(spark, export_dir: str) -> DataFrame:
 def clean_order_reviews_from(spark, export_dir: str) -> DataFrame:
     """The reviews export cleaned the way the Silver layer cleans it."""
     return clean_export("order_reviews", Exports(spark, export_dir).raw("order_reviews", ordered=False))
+
+
+def _exact_key(column: Column, kind: DataType) -> Column:
+    """A short binary value that is equal for equal values only; texts of 32 bytes or more become their digest."""
+    if isinstance(kind, (FloatType, DoubleType)):
+        column = F.when(column == 0, F.lit(0.0).cast(kind)).otherwise(column)  # 0.0 and -0.0 are one number
+    text = column.cast("string")
+    return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(F.unhex(F.sha2(text.cast("binary"), 256)))
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, NULLs, blank texts, different values and rows with the commonest value.
+
+    Each table is scanned once. Its values are counted per task before the one
+    shuffle, so a value that fills most of a column costs one row per task, and
+    long texts travel as digests.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    names = [(t, c, 0, False) for t, df in tables.items() for c in df.columns if c != ROW_ORD]
+    # a column without rows is still listed
+    counts = [spark.createDataFrame(names, "table_name string, column_name string, n bigint, blank boolean").withColumn("value", F.lit(None).cast("binary"))]
+    for table, df in tables.items():
+        cells = []
+        for field in df.drop(ROW_ORD).schema.fields:
+            column = F.col(f"`{field.name}`")
+            blank = F.coalesce(trim_unicode(column) == "", F.lit(False)) if isinstance(field.dataType, StringType) else F.lit(False)
+            cells.append(F.struct(F.lit(field.name).alias("column_name"), _exact_key(column, field.dataType).alias("value"), blank.alias("blank")))
+        values = df.select(F.lit(table).alias("table_name"), F.inline(F.array(*cells)))
+        counts.append(values.groupBy("table_name", "column_name", "value", "blank").agg(F.count(F.lit(1)).alias("n")))
+    filled = F.col("value").isNotNull()
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(filled, 0).otherwise(F.col("n"))).alias("null_count"),
+        F.sum(F.when(F.col("blank"), F.col("n")).otherwise(0)).alias("blank_count"),
+        F.count("value").alias("distinct_count"),
+        F.coalesce(F.max(F.when(filled, F.col("n"))), F.lit(0).cast("bigint")).alias("top_count"),
+    )
+
+
+def column_profile_from(spark, export_dir: str) -> DataFrame:
+    """:func:`column_profile` of every export and the feed, as stored."""
+    exports = Exports(spark, export_dir)
+    return column_profile({t: exports.raw(t, ordered=False) for t in EXPORT_TABLES})

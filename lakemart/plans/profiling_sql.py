@@ -47,3 +47,15 @@ CLEAN_ORDER_REVIEWS_SQL = f"""WITH {REVIEWS_CTE}
 SELECT review_id, order_id, review_score, review_comment_title, review_comment_message, review_creation_date,
        review_answer_timestamp
 FROM revs"""
+
+
+def _profile_sql(table: str, column: str, is_text: bool) -> str:
+    blank = f"count(*) FILTER (WHERE {trim_sql(column)} = '')" if is_text else "0"
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count,
+       CAST({blank} AS BIGINT) AS blank_count, count(DISTINCT {column}) AS distinct_count,
+       coalesce((SELECT max(n) FROM (SELECT count({column}) AS n FROM {table} GROUP BY {column})), 0) AS top_count FROM {table}"""
+
+
+def column_profile_sql(columns: dict[str, dict[str, bool]]) -> str:
+    """The statement for given tables, each with its columns and whether they hold text."""
+    return "\nUNION ALL\n".join(_profile_sql(t, c, text) for t, cols in columns.items() for c, text in cols.items())
