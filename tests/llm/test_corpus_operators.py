@@ -223,6 +223,32 @@ def test_mix_meets_its_targets(documents, texts):
     assert sorted(mixing.mix_sources(documents.repartition(2)).collect()) == sorted(mixing.mix_sources(documents).collect())
 
 
+def test_longer_texts_are_likelier_in_the_mix(spark):
+    """Copies of each length, on average, against targets shared out by hand."""
+    lengths = {2: 4000, 40: 4000, 600: 400}  # 2, 6 and 10 binary digits
+    texts = spark.createDataFrame([(n, "w " * n) for n in lengths], "n int, text string")
+    documents = spark.range(8400).selectExpr("id doc_id", "'s' source", "case when id < 4000 then 2 when id < 8000 then 40 else 600 end n")
+    mix = mixing.mix_sources(documents.join(texts, "n"), share=0.5).groupBy("size").avg("copies").collect()
+    level = 0.5 * sum(n * k for n, k in lengths.items()) / sum(n * k * n.bit_length() for n, k in lengths.items())
+    for size, copies in mix:
+        assert copies == pytest.approx(level * size.bit_length(), abs=0.06)
+
+
+def test_targets_match_repeated_resharing(spark):
+    sizes = {"a": 10, "b": 1000, "c": 500, "d": 30, None: 200}
+    weight = dict(zip(sizes, [5, 2, 1, 5, 2]))
+    want, left, total = {}, set(sizes), 1.5 * sum(sizes.values())
+    while True:
+        share = {s: (total - sum(want.values())) * weight[s] / sum(weight[o] for o in left) for s in left}
+        full = {s for s in left if share[s] > 2 * sizes[s]}
+        if not full:
+            break
+        want |= {s: 2.0 * sizes[s] for s in full}
+        left -= full
+    got = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+    assert {r["source"]: r["target"] for r in got} == pytest.approx(want | share)
+
+
 def test_token_counts_match_a_unigram_tokenizer(texts):
     vocabulary = [("▁", -2.0), ("▁▁", -3.0), ("▁a", -3.0), ("a", -3.0), ("ab", -5.0), ("b", -2.0), ("▁ab", -5.0), ("ba", -5.0), ("é", -4.0)]
     counter = token_counts.TokenCounter(vocabulary)
