@@ -15,7 +15,7 @@ from lakemart.functions.aggregates import count_true
 from lakemart.functions.temporal import MICROS_PER_DAY, elapsed_hours, elapsed_micros
 from lakemart.functions.text import trim_unicode
 from lakemart.operators.clean import dedup_by_key
-from lakemart.sources.lake import KeyedDeltaTable, is_complete, list_dirs, matching
+from lakemart.sources.lake import KeyedDeltaTable, create_marker, exists, is_complete, list_dirs, matching
 
 # Steps of an order's life, in order; used to break ties on equal status_ts.
 STATUS_STEPS = ("created", "approved", "invoiced", "shipped", "delivered", "canceled", "unavailable")
@@ -24,7 +24,9 @@ STATUS_STEPS = ("created", "approved", "invoiced", "shipped", "delivered", "canc
 CLOSING_STEPS = ("shipped", "delivered", "canceled", "unavailable")
 
 FEED_COLUMNS = ("event_id", "order_id", "seller_id", "order_status", "status_ts", "landed_ts")
-CURRENT_COLUMNS = ("order_id", "order_status", "status_ts", "first_status_ts", "event_count", "seller_id")
+
+# Marks a stored landing none of whose events was stored before.
+ONLY_NEW = "_only_new"
 
 
 def normalize_status(col: Column | str) -> Column:
@@ -42,8 +44,8 @@ def dedup_events(updates: DataFrame) -> DataFrame:
     return dedup_by_key(updates.select(*FEED_COLUMNS), ["event_id"], order=F.col("landed_ts")).select(*FEED_COLUMNS)
 
 
-def current_status(events: DataFrame) -> DataFrame:
-    """Per order: winning status and time, first time, distinct events, seller.
+def summarise(events: DataFrame) -> DataFrame:
+    """Per order: its winning event, first time, distinct events and latest known seller.
 
     ``events`` must already be one row per ``event_id``. Everything is one
     aggregation with map-side partial aggregates, so an order with very many
@@ -56,23 +58,42 @@ def current_status(events: DataFrame) -> DataFrame:
         "status_ts",
         normalize_status("order_status").alias("status"),
     ).withColumn("_rank", step_rank(F.col("status")))
-    order_key = F.struct("status_ts", "_rank", "event_id")
-    agg = e.groupBy("order_id").agg(
-        F.max(F.struct("status_ts", "_rank", "event_id", "status", "seller_id")).alias("_w"),
+    sold = F.struct("status_ts", "_rank", "event_id", "seller_id")
+    return e.groupBy("order_id").agg(
+        F.max(F.struct("status_ts", "_rank", "event_id", "status", "seller_id")).alias("latest"),
         F.min("status_ts").alias("first_status_ts"),
         F.count("event_id").alias("event_count"),
-        F.max_by("seller_id", F.when(F.col("seller_id").isNotNull(), order_key)).alias("_seller"),
+        F.max(F.when(F.col("seller_id").isNotNull(), sold)).alias("sold"),
     )
-    return agg.select(
+
+
+def combine(summaries: DataFrame) -> DataFrame:
+    """One summary per order from summaries of different events."""
+    return summaries.groupBy("order_id").agg(
+        F.max("latest").alias("latest"),
+        F.min("first_status_ts").alias("first_status_ts"),
+        F.sum("event_count").alias("event_count"),
+        F.max("sold").alias("sold"),
+    )
+
+
+def status_columns(summaries: DataFrame) -> DataFrame:
+    """The current-status table's columns of :func:`summarise`'s rows."""
+    return summaries.select(
         "order_id",
-        F.col("_w.status").alias("order_status"),
-        F.col("_w.status_ts").alias("status_ts"),
+        F.col("latest.status").alias("order_status"),
+        F.col("latest.status_ts").alias("status_ts"),
         "first_status_ts",
         "event_count",
-        F.coalesce(F.col("_w.seller_id"), F.col("_seller")).alias("seller_id"),
+        F.coalesce("latest.seller_id", "sold.seller_id").alias("seller_id"),
     )
 
 
+def current_status(events: DataFrame) -> DataFrame:
+    """Per order: winning status and time, first time, distinct events, seller."""
+    return status_columns(summarise(events))
+
+
 def order_feed_current(updates: DataFrame) -> DataFrame:
     """The current-status table over every feed row, computed in one pass."""
     return current_status(dedup_events(updates))
@@ -82,18 +103,20 @@ class FeedStore:
     """A persistent current-status table kept up to date by merging feed landings.
 
     Layout under ``root``: ``events/batch=<n>/`` holds the first copy of each
-    new event of landing ``n``; ``state/`` is a keyed delta table whose delta
-    ``n`` holds the recomputed rows of the orders landing ``n`` touched. A
-    merge writes the new events first and then the state delta; if it stops
-    in between, the next merge finishes the state before doing anything else.
-    Merging a landing twice finds no new event and changes nothing. Each merge
-    writes only the touched orders' rows.
+    new event of landing ``n``; ``orders/`` is a keyed delta table of
+    :func:`summarise`'s rows, whose delta ``n`` holds the orders that landing
+    ``n`` touched. A merge writes the new events first and then the delta; if
+    it stops in between, the next merge finishes the orders before doing
+    anything else. New events are added to their orders' summaries; only where
+    an event turns up that landed before its stored copy are the orders
+    concerned summarised again from all their events. Merging a landing twice
+    finds no new event and changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = KeyedDeltaTable(spark, f"{self.root}/state", ["order_id"])
+        self.state = KeyedDeltaTable(spark, f"{self.root}/orders", ["order_id"])
 
     def _batches(self) -> list[int]:
         out = []
@@ -105,52 +128,66 @@ class FeedStore:
     def _batch_path(self, n: int) -> str:
         return f"{self.root}/events/batch={n:08d}"
 
-    def _stored(self, upto: int | None = None) -> DataFrame | None:
+    def _stored(self) -> DataFrame | None:
         """Stored copies of events; an event has several if an earlier-landed copy came in later."""
-        paths = [self._batch_path(n) for n in self._batches() if upto is None or n <= upto]
+        paths = [self._batch_path(n) for n in self._batches()]
         return self.spark.read.parquet(*paths) if paths else None
 
     def _catch_up(self) -> None:
         done = self.state.last_seq()
-        pending = [n for n in self._batches() if n > done]
+        pending = [self._batch_path(n) for n in self._batches() if n > done]
         if not pending:
             return
-        last = pending[-1]
-        fresh = self.spark.read.parquet(*[self._batch_path(n) for n in pending])
-        stored = self._stored(upto=last)
-        # orders of the fresh events, and of stored copies that a fresh copy replaces
-        touched = matching(stored, fresh, ["event_id"]).select("order_id").distinct().persist()
+        added = self.spark.read.parquet(*pending)
+        again = recomputed = gone = None
+        if not all(exists(self.spark, f"{path}/{ONLY_NEW}") for path in pending):
+            again, recomputed = self._summarise_again(added)
+            gone = matching(again, recomputed, ["order_id"], "left_anti")
+            added = matching(added, again, ["order_id"], "left_anti")
+        rows = summarise(added).persist()
+        known = self.state.read(keys=rows)
+        changed = rows if known is None else combine(rows.unionByName(known))
+        self.state.write_delta(
+            changed if recomputed is None else changed.unionByName(recomputed), deleted_keys=gone, seq=self._batches()[-1]
+        )
+        rows.unpersist()
+        if again is not None:
+            again.unpersist()
+
+    def _summarise_again(self, added: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The orders with an event of ``added`` that is stored more than once, and their summaries from all events."""
+        stored = self._stored()
+        copies = matching(stored, added, ["event_id"])
+        several = copies.groupBy("event_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        orders = matching(copies, several, ["event_id"]).select("order_id").distinct().persist()
         # every copy of these orders' events, wherever it is, decides which copy landed first
-        copies = matching(stored, matching(stored, touched, ["order_id"]), ["event_id"])
-        recomputed = current_status(matching(dedup_events(copies), touched, ["order_id"]))
-        gone = matching(touched, recomputed, ["order_id"], "left_anti")
-        self.state.write_delta(recomputed, deleted_keys=gone, seq=last)
-        touched.unpersist()
+        copies = matching(stored, matching(stored, orders, ["order_id"]), ["event_id"])
+        return orders, summarise(matching(dedup_events(copies), orders, ["order_id"]))
 
     def merge(self, landing: DataFrame) -> int:
         """Merge one landing of feed rows; returns the number of new events.
 
-        The stored events are only probed with the landing's ids: what is
-        shuffled and sorted belongs to the events and orders it touches.
+        Of the stored events only ids and landing times are read, and a small
+        landing is sent to them instead of shuffling them.
         """
         self._catch_up()
-        new = dedup_events(landing)
+        # never NULL, so that one shuffle by it serves the repeats and the joins
+        key = F.coalesce(F.concat(F.lit("="), "event_id"), F.lit("")).alias("_id")
+        rows = landing.select(*FEED_COLUMNS, key)
+        new = dedup_by_key(rows, ["_id"], order=F.col("landed_ts")).withColumn("_seen", F.lit(None).cast("boolean"))
         stored = self._stored()
         if stored is not None:
             # a copy is kept unless an equal-or-earlier-landed copy is stored
-            seen = matching(stored, landing, ["event_id"]).groupBy(F.col("event_id").alias("_seen_id")).agg(
-                F.min("landed_ts").alias("_seen_ts"), F.lit(True).alias("_seen")
-            )
-            new = (
-                new.join(seen, F.col("event_id").eqNullSafe(F.col("_seen_id")), "left")
-                .where(F.col("_seen").isNull() | (F.col("landed_ts") < F.col("_seen_ts")))
-                .select(*FEED_COLUMNS)
-            )
-        new = new.persist()
-        count = new.count()
+            seen = stored.select(key, "landed_ts").join(rows.select("_id"), "_id", "left_semi")
+            seen = seen.groupBy("_id").agg(F.min("landed_ts").alias("_seen_ts"), F.lit(True).alias("_seen"))
+            new = new.drop("_seen").join(seen, "_id", "left").where(F.col("_seen").isNull() | (F.col("landed_ts") < F.col("_seen_ts")))
+        new = new.select(*FEED_COLUMNS, "_seen").persist()
+        count, earlier = new.agg(F.count(F.lit(1)), F.count("_seen")).first()
         if count:
-            batches = self._batches()
-            new.write.mode("overwrite").parquet(self._batch_path((batches[-1] if batches else 0) + 1))
+            path = self._batch_path(max(self._batches(), default=0) + 1)
+            new.select(*FEED_COLUMNS).write.mode("overwrite").parquet(path)
+            if not earlier:
+                create_marker(self.spark, f"{path}/{ONLY_NEW}")
             self._catch_up()
         new.unpersist()
         return count
@@ -170,7 +207,7 @@ class FeedStore:
         if df is None:
             schema = "order_id string, order_status string, status_ts timestamp_ntz, first_status_ts timestamp_ntz, event_count bigint, seller_id string"
             return self.spark.createDataFrame([], schema)
-        return df.select(*CURRENT_COLUMNS)
+        return status_columns(df)
 
 
 def status_lead_times(updates: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from lakemart.plans import feed
 from lakemart.plans.feed import FeedStore, order_feed_current
-from lakemart.sources.lake import KeyedDeltaTable
+from lakemart.sources.lake import KeyedDeltaTable, matching
 from lakemart.streaming import feed_streams as S
 
 T = dt.datetime
@@ -134,6 +135,16 @@ def test_earlier_landed_copy_wins_in_any_merge_order(spark):
     assert store.merge(spark.createDataFrame(resent, SCHEMA)) == 0
 
 
+def test_new_events_are_added_without_reading_earlier_ones_again(spark, monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(feed, "matching", lambda rows, keys, columns, *how: looked_up.append(columns) or matching(rows, keys, columns, *how))
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    store = FeedStore(spark, tempfile.mkdtemp(prefix="feed-n-"))
+    for landing in (df.where("landed_ts < '2018-01-03'"), df.where("landed_ts >= '2018-01-03'")):
+        store.merge(landing)
+    assert looked_up == [] and _rows(store.read()) == _rows(order_feed_current(df))
+
+
 def test_merge_in_order_of_landing(spark):
     df = spark.createDataFrame([*ROWS, ("e8", "o3", "s3", "approved", T(2018, 1, 5, 8), None)], SCHEMA)
     store = FeedStore(spark, tempfile.mkdtemp(prefix="feed-o-"))
