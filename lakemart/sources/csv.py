@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lakemart.functions.casts import exact_cast
+from lakemart.sources.csv_records import csv_records, needs_splitting
 from lakemart.sources.tables import ROW_ORD
 
 # Field values read as missing: the empty field and the usual spellings of NA.
@@ -32,29 +33,26 @@ def null_tokens_to_null(col: Column) -> Column:
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Every field as text, missing-value tokens as NULL, rows tagged with file order.
 
-    ``multi_line`` keeps quoted line breaks inside one field; it reads each
-    file in a single task, so turn it off for huge files known to have none.
+    ``multi_line`` keeps quoted line breaks inside one field. Files too large
+    for one task are then read twice by many tasks; turn it off for huge files
+    known to have no such breaks, which need one reading only.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("inferSchema", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    reader = spark.read.options(**options, header=True, multiLine=multi_line, inferSchema=False, encoding="UTF-8")
+    df = reader.csv(path)
     names = [c.replace(BYTE_ORDER_MARK, "") for c in df.columns]
-    df = df.toDF(*names)
-    ordered = df.select(
+    records = csv_records(spark, path) if multi_line and needs_splitting(spark, path) else None
+    if records is None:
+        df, file = df.toDF(*names), F.col("_metadata.file_path")
+    else:
+        fields = ", ".join(f"c{i} string" for i in range(len(names)))
+        parsed = records.select("file", F.from_csv(F.col("record").cast("string"), fields, options).alias("r"))
+        df = parsed.select(F.col("file").alias(ROW_ORD), *[F.col(f"r.c{i}").alias(c) for i, c in enumerate(names)])
+        file = F.col(ROW_ORD)
+    return df.select(
         *[null_tokens_to_null(F.col(f"`{c}`")).alias(c) for c in names],
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.monotonically_increasing_id().alias("pos"),
-        ).alias(ROW_ORD),
+        F.struct(file.alias("file"), F.monotonically_increasing_id().alias("pos")).alias(ROW_ORD),
     )
-    return ordered
 
 
 def infer_types(df: DataFrame) -> DataFrame:

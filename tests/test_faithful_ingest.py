@@ -13,7 +13,7 @@ from lakemart.operators.quality import QualityGateError, enforce
 from lakemart.plans import bronze, reports
 from lakemart.plans.silver import clean_export
 from lakemart.sources import lake as L
-from lakemart.sources.csv import read_csv
+from lakemart.sources.csv import read_csv, read_csv_text
 
 
 def test_whole_numbers_written_as_decimals_stay(spark):
@@ -82,6 +82,26 @@ def test_single_line_tables_are_read_by_many_tasks(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("share", ["300", "2k", "40k"])
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_files_with_line_breaks_in_fields_are_read_by_many_tasks(spark, tmp_path, share, newline):
+    texts = ["plain", 'two\nlines', 'a ""quoted""\n\n,part', "", "é,\n" * 9]
+    rows = [f'"{i}","{texts[i % 5]}",in"ch' for i in range(1500)]
+    (tmp_path / "notes.csv").write_bytes("\n".join(["id,text,unit", *rows, ""]).replace("\n", newline).encode())
+    limits = {"spark.sql.files.maxPartitionBytes": share, "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        df = read_csv_text(spark, str(tmp_path / "notes.csv"))
+        tasks, found = df.rdd.getNumPartitions(), df.orderBy("_row_ord").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks > 1
+    assert [tuple(r)[:3] for r in found] == [(str(i), texts[i % 5].replace('""', '"') or None, 'in"ch') for i in range(1500)]
+
+
 def test_bad_holiday_answers_leave_the_stored_year(spark, tmp_path):
     answers, lake = tmp_path / "answers", str(tmp_path / "lake")
     answers.mkdir()
