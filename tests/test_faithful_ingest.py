@@ -102,6 +102,20 @@ def test_files_with_line_breaks_in_fields_are_read_by_many_tasks(spark, tmp_path
     assert [tuple(r)[:3] for r in found] == [(str(i), texts[i % 5].replace('""', '"') or None, 'in"ch') for i in range(1500)]
 
 
+def test_large_files_land_in_parts(spark, tmp_path):
+    """A snapshot in one part would be cleaned, and sorted in memory, by one task."""
+    (tmp_path / "notes.csv").write_text("id,text\n" + "".join(f'{i},"two\nlines"\n' for i in range(20_000)))
+    limit = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "50k")
+    try:
+        counts = bronze.ingest_directory(spark, str(tmp_path), str(tmp_path / "lake"), "20180101_000000")
+    finally:
+        spark.conf.set(limit, before)
+    parts = list((tmp_path / "lake/bronze/notes/snapshot=20180101_000000").glob("part-*.parquet"))
+    assert counts == {"notes": 20_000} and len(parts) > 3
+
+
 def test_bad_holiday_answers_leave_the_stored_year(spark, tmp_path):
     answers, lake = tmp_path / "answers", str(tmp_path / "lake")
     answers.mkdir()
