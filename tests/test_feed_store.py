@@ -145,6 +145,18 @@ def test_new_events_are_added_without_reading_earlier_ones_again(spark, monkeypa
     assert looked_up == [] and _rows(store.read()) == _rows(order_feed_current(df))
 
 
+def test_backlog_adds_each_landing_to_the_orders(spark, monkeypatch):
+    def again(*_):
+        raise AssertionError("orders were summarised again although every event is new")
+
+    monkeypatch.setattr(FeedStore, "_summarise_again", again)
+    events = [(f"b{i}", f"o{i % 3}", None if i % 2 else f"s{i}", "shipped", T(2018, 1, 1 + i), T(2018, 1, 2 + i)) for i in range(12)]
+    df = spark.createDataFrame(events, SCHEMA)
+    store = FeedStore(spark, tempfile.mkdtemp(prefix="feed-b-"))
+    assert store.merge_in_order(df, landings=4) == 12
+    assert len(store._batches()) == 4 and _rows(store.read()) == _rows(order_feed_current(df))
+
+
 def test_merge_in_order_of_landing(spark):
     df = spark.createDataFrame([*ROWS, ("e8", "o3", "s3", "approved", T(2018, 1, 5, 8), None)], SCHEMA)
     store = FeedStore(spark, tempfile.mkdtemp(prefix="feed-o-"))
