@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     Bucketizer,
@@ -29,7 +29,7 @@ from pyspark.storagelevel import StorageLevel
 
 from lakemart.functions.temporal import year_month
 from lakemart.functions.text import fold_accents
-from lakemart.session import stored
+from lakemart.session import scratch_dir, stored
 
 SPLIT_DATE = "2018-05-01"
 
@@ -38,6 +38,19 @@ def _p_low(scored: DataFrame, *keys: str) -> DataFrame:
     return scored.select(*keys, vector_to_array("probability")[1].cast("double").alias("p_low"))
 
 
+def _fit_classifier(stages: list, train: DataFrame) -> PipelineModel:
+    """The fitted pipeline, whose last stage is a logistic regression.
+
+    A fresh classifier keeps a summary of its training, and with it the session,
+    which can't be sent to tasks once row counts were observed in it. A saved
+    classifier has none.
+    """
+    *features, classifier = Pipeline(stages=stages).fit(train).stages
+    path = scratch_dir(train.sparkSession, "classifier")
+    classifier.save(path)
+    return PipelineModel([*features, LogisticRegressionModel.load(path)])
+
+
 # ---------------------------------------------------------------------------
 # Low-review risk from order attributes
 # ---------------------------------------------------------------------------
@@ -106,7 +119,7 @@ def low_review_classifier(fact: DataFrame, dim_customer: DataFrame, products: Da
     asm = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in ORDER_CATEGORICAL] + ["delivery_band_vec"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.1, elasticNetParam=0.0)
-    model = Pipeline(stages=[*idx, bands, enc, asm, scaler, lr]).fit(train)
+    model = _fit_classifier([*idx, bands, enc, asm, scaler, lr], train)
     return _p_low(model.transform(score), "order_id")
 
 
@@ -142,7 +155,7 @@ def review_text_sentiment(reviews: DataFrame, split_date: str = SPLIT_DATE, feat
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    model = Pipeline(stages=[tok, tf, idf, lr]).fit(train)
+    model = _fit_classifier([tok, tf, idf, lr], train)
     return _p_low(model.transform(score), "review_id", "order_id")
 
 

@@ -7,6 +7,8 @@ import random
 
 import duckdb
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, sf_dir
 from lakemart.plans import ml
@@ -54,6 +56,19 @@ def test_review_text_sentiment_auc(spark, many):
     _check_auc([truth[k] for k in keys], [got[k] for k in keys], 0.90)
 
 
+def test_classifier_scores_after_observed_counts(spark):
+    # made-up reviews
+    said = [(f"r{i}", "o", 1 if i % 2 else 5, None, "ruim" if i % 2 else "bom", dt.datetime(2018, 1 + i % 6, 1)) for i in range(60)]
+    schema = "review_id string, order_id string, review_score long, review_comment_title string, review_comment_message string, review_creation_date timestamp_ntz"
+    counted = Observation()
+    reviews = spark.createDataFrame(said, schema)
+    reviews.observe(counted, F.count(F.lit(1)).alias("rows")).collect()
+    assert counted.get == {"rows": 60}
+    got = {r["review_id"]: r["p_low"] for r in ml.review_text_sentiment(reviews, features=1 << 10).collect()}
+    assert set(got) == {r[0] for r in said if r[5].month >= 5}
+    assert all((p > 0.5) == (int(r[1:]) % 2 == 1) for r, p in got.items())
+
+
 def test_kmeans_segments(spark, exports_dir):
     rows = ml.buyer_kmeans_segments_from(spark, exports_dir).collect()
     people = [r["customer_unique_id"] for r in rows]
