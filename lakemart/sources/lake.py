@@ -125,9 +125,9 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def read_latest_ordered(spark: SparkSession, table_dir: str) -> DataFrame:
     """Like :func:`read_latest`, with each row's file order in ``_row_ord``."""
-    from lakemart.sources.tables import read_parquet_ordered
+    from lakemart.sources.tables import with_parquet_order
 
-    return read_parquet_ordered(spark, latest_snapshot_path(spark, table_dir))
+    return with_parquet_order(read_latest(spark, table_dir), one_folder=True)
 
 
 # ---------------------------------------------------------------------------

@@ -9,7 +9,9 @@ import tempfile
 import pytest
 
 from lakemart.plans import bronze
+from lakemart.sources import lake as L
 from lakemart.sources.rest import read_json_api
+from lakemart.sources.tables import ROW_ORD
 
 
 def _serve(folder, year, body):
@@ -52,3 +54,12 @@ def test_holiday_years_replaced_independently(spark):
 def test_ingest_needs_a_csv(spark):
     with pytest.raises(FileNotFoundError):
         bronze.ingest_directory(spark, tempfile.mkdtemp(prefix="empty-"), tempfile.mkdtemp(prefix="lake-"), "20180101_000000")
+
+
+def test_snapshot_rows_keep_their_order_by_file_name(spark):
+    lake = tempfile.mkdtemp(prefix="lake-")
+    bronze.land_table(spark.range(0, 40, 1, 4), lake, "numbers", "20180101_000000", "numbers.csv")
+    rows = L.read_latest_ordered(spark, bronze.bronze_dir(lake, "numbers")).orderBy(ROW_ORD).collect()
+    assert [r["id"] for r in rows] == list(range(40))
+    files = {r[ROW_ORD]["file"] for r in rows}
+    assert len(files) == 4 and all(f.startswith("part-") for f in files)
